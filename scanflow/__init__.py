@@ -19,3 +19,19 @@ Subpackages:
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_with_udfs() -> None:
+    """Send this package's code to Python workers inside the pickled UDFs.
+
+    Executors then need no installed copy of the package and no file shipped
+    beside it; third-party modules (NumPy, pandas) are still imported there.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_with_udfs()

@@ -34,14 +34,16 @@ def work_root(spark: SparkSession) -> str:
     Reads ``spark.checkpoint.dir``; only when it is unset registers a folder
     under the warehouse as the session's checkpoint folder.
     """
+    sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        sc = spark.sparkContext
         current = sc.getCheckpointDir()
         if current:
             return current.rstrip("/")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = f"{warehouse.rstrip('/')}/_checkpoints"
+    if not sc.getCheckpointDir():
+        # DataFrame.checkpoint() writes under the context's folder; align it.
         sc.setCheckpointDir(root)
     return root.rstrip("/")
 
