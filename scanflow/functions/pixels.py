@@ -24,16 +24,23 @@ LUMA_R, LUMA_G, LUMA_B, LUMA_HALF, LUMA_SHIFT = 9798, 19235, 3735, 16384, 15
 # Column expressions
 
 
-def chw_to_hwc(values: Column, height: int = 32, width: int = 32, channels: int = 3) -> Column:
-    """Reorder a CHW array to HWC: out[(r*W + c)*C + ch] = in[ch*H*W + r*W + c]."""
+def chw_to_hwc(
+    values: Column, height: int = 32, width: int = 32, channels: int = 3, cast: str | None = None
+) -> Column:
+    """Reorder a CHW array to HWC: out[(r*W + c)*C + ch] = in[ch*H*W + r*W + c].
+
+    ``values`` should be a column or an O(1) accessor of one: the lambda indexes
+    it once per element, so an expensive expression here would be re-evaluated
+    for every element. Extra trailing values (such as a label) are ignored.
+    """
     hw = height * width
     n = hw * channels
-    return F.transform(
-        F.sequence(F.lit(0), F.lit(n - 1)),
-        lambda i: F.element_at(
-            values, (i % channels) * hw + F.floor(i / channels).cast("int") + 1
-        ),
-    )
+
+    def pick(i):
+        v = F.element_at(values, (i % channels) * hw + F.floor(i / channels).cast("int") + 1)
+        return v.cast(cast) if cast else v
+
+    return F.transform(F.sequence(F.lit(0), F.lit(n - 1)), pick)
 
 
 def hwc_to_chw(pixels: Column, height: int = 32, width: int = 32, channels: int = 3) -> Column:
