@@ -25,7 +25,7 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark import keyword_only
+from pyspark import StorageLevel, keyword_only
 from pyspark.ml import Estimator, Model, Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import LinearSVC, OneVsRest, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -334,7 +334,7 @@ def fit_classifier(
     kernel: str = "rbf",
     degree: int = 3,
     c: float = 1.0,
-    max_iter: int = 100,
+    max_iter: int = 50,
     id_col: str = "",
 ) -> list[Transformer]:
     """Fit the classifier stages on a featurized table (``features`` vector, ``label`` int).
@@ -350,11 +350,16 @@ def fit_classifier(
     indexer = LabelIndexer(inputCol="label", outputCol="label_index").fit(data)
     indexed = indexer.transform(data)
     kmap = KernelFeatureMap(inputCol="features", outputCol="mapped", kernel=kernel, degree=degree, idCol=id_col, seed=seed).fit(indexed)
-    mapped = kmap.transform(indexed)
-    n = data.count()
-    svc = LinearSVC(regParam=1.0 / (c * max(n, 1)), standardization=False, maxIter=max_iter, fitIntercept=True)
-    ovr = OneVsRest(classifier=svc, featuresCol="mapped", labelCol="label_index", predictionCol="prediction_index",
-                    parallelism=4).fit(mapped)
+    # The solver passes over the mapped rows many times; map them once.
+    mapped = kmap.transform(indexed).select("label_index", "mapped").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        n = mapped.count()
+        svc = LinearSVC(regParam=1.0 / (c * max(n, 1)), standardization=False, maxIter=max_iter, fitIntercept=True)
+        k = len(indexer.getOrDefault(indexer.labels))
+        ovr = OneVsRest(classifier=svc, featuresCol="mapped", labelCol="label_index", predictionCol="prediction_index",
+                        parallelism=max(1, k)).fit(mapped)
+    finally:
+        mapped.unpersist()
     return [indexer, kmap, ovr, _IndexToPrediction(labels=indexer.getOrDefault(indexer.labels))]
 
 

@@ -164,3 +164,62 @@ def read_commits(
     for f in frames[1:]:
         out = out.unionByName(f, allowMissingColumns=True)
     return out
+
+
+# --------------------------------------------------------------------------
+# per-epoch outputs of streaming queries
+#
+# foreachBatch runs at least once per micro-batch: after a failure Spark
+# replays the epoch. Each attempt writes a new folder
+# ``epoch=<id>/attempt=<uuid>``; readers take one complete attempt per epoch,
+# so a replay never duplicates rows and nothing is rewritten in place.
+
+
+def write_epoch(df: DataFrame, table_dir: str, epoch: int, partition_by: list[str] | None = None) -> str:
+    path = f"{table_dir.rstrip('/')}/epoch={int(epoch):012d}/attempt={uuid.uuid4().hex[:12]}"
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return path
+
+
+def complete_epochs(spark: SparkSession, table_dir: str) -> dict[int, str]:
+    """epoch -> path of one complete attempt (the first in name order)."""
+    out: dict[int, str] = {}
+    for name in list_children(spark, table_dir):
+        if not name.startswith("epoch="):
+            continue
+        epoch = int(name.split("=", 1)[1])
+        base = f"{table_dir.rstrip('/')}/{name}"
+        for attempt in list_children(spark, base):
+            path = f"{base}/{attempt}"
+            if attempt.startswith("attempt=") and is_complete(spark, path):
+                out[epoch] = path
+                break
+    return out
+
+
+def epoch_done(spark: SparkSession, table_dir: str, epoch: int) -> bool:
+    return int(epoch) in complete_epochs(spark, table_dir)
+
+
+def read_epochs(
+    spark: SparkSession, table_dir: str, schema, before: int | None = None, upto: int | None = None
+) -> DataFrame:
+    """Union of complete epochs (optionally only those < before or <= upto), with an ``epoch`` column."""
+    from pyspark.sql import functions as F
+
+    frames = []
+    for epoch, path in sorted(complete_epochs(spark, table_dir).items()):
+        if before is not None and epoch >= before:
+            continue
+        if upto is not None and epoch > upto:
+            continue
+        frames.append(spark.read.schema(schema).option("basePath", path).parquet(path).withColumn("epoch", F.lit(epoch).cast("long")))
+    if not frames:
+        return spark.createDataFrame([], schema).withColumn("epoch", F.lit(0).cast("long")).limit(0)
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
