@@ -132,11 +132,16 @@ def rejected(messages: DataFrame) -> DataFrame:
 
 def encode_record(pixels_hwc: Column, label: Column, height: int = HEIGHT, width: int = WIDTH) -> Column:
     """One record as JSON text: ``feature-0`` .. ``feature-N`` in CHW order, then ``label``."""
-    chw = px.hwc_to_chw(pixels_hwc, height, width, CHANNELS)
-    n = height * width * CHANNELS
+    hw = height * width
+    n = hw * CHANNELS
+    # Feature i is CHW position i; read it straight from the HWC array (O(1) per
+    # element) rather than from a reordered copy, which the lambda would rebuild.
     entries = F.transform(
         F.sequence(F.lit(0), F.lit(n - 1)),
-        lambda i: F.concat(F.lit('"feature-'), i.cast("string"), F.lit('": '), F.element_at(chw, i + 1).cast("string")),
+        lambda i: F.concat(
+            F.lit('"feature-'), i.cast("string"), F.lit('": '),
+            F.element_at(pixels_hwc, (i % hw) * CHANNELS + F.floor(i / hw).cast("int") + 1).cast("string"),
+        ),
     )
     label_text = F.coalesce(label.cast("string"), F.lit("null"))
     return F.concat(F.lit("{"), F.array_join(entries, ", "), F.lit(', "label": '), label_text, F.lit("}"))

@@ -162,3 +162,30 @@ def test_png_round_trip_and_variants():
     for bad in (data[:40], data[:30] + bytes([data[30] ^ 0xFF]) + data[31:], b"", b"not an image"):
         with pytest.raises(png.DecodeError):
             png.decode(bad)
+
+
+def test_produced_messages_round_trip(spark, sf01):
+    from pyspark.sql import functions as F
+
+    from scanflow.plans import producer
+    from scanflow.sources import messages as msg
+
+    out = producer.produce_batch_messages(spark, sf01, batch_size=32, epochs=2, seed=7)
+    rows = out.collect()
+    images = corpus.sample_images(spark, sf01).where("split = 'train'").collect()
+    n = len(images)
+    for e in (0, 1):
+        sizes = sorted((r.batch_id, r.n_records) for r in rows if r.epoch == e)
+        assert [b for b, _ in sizes] == list(range(len(sizes)))
+        assert all(k == 32 for _, k in sizes[:-1]) and sum(k for _, k in sizes) == n
+    feed_rows = out.select(
+        F.col("epoch").cast("bigint").alias("offset"), F.lit("p").alias("producer_id"),
+        (F.col("epoch") * 1000 + F.col("batch_id")).alias("batch_no"), F.current_timestamp().alias("sent_at"), "value")
+    parsed = msg.valid_records(feed_rows).collect()
+    from collections import Counter
+
+    want = Counter((r.label, tuple(r.pixels)) for r in images)
+    got = Counter((r.label, tuple(r.pixels)) for r in parsed)
+    assert got == Counter({k: 2 * v for k, v in want.items()})
+    again = producer.produce_batch_messages(spark, sf01, batch_size=32, epochs=2, seed=7)
+    assert sorted((r.epoch, r.batch_id, r.value) for r in again.collect()) == sorted((r.epoch, r.batch_id, r.value) for r in rows)
