@@ -51,6 +51,7 @@ from scanflow.sources import store
 KERNELS = ("linear", "rbf", "poly", "sigmoid")
 MAX_LANDMARKS = 512
 COMPLETE = "_COMPLETE"
+ROWS_PER_SOLVER_TASK = 200_000
 
 
 # --------------------------------------------------------------------------
@@ -351,9 +352,14 @@ def fit_classifier(
     indexed = indexer.transform(data)
     kmap = KernelFeatureMap(inputCol="features", outputCol="mapped", kernel=kernel, degree=degree, idCol=id_col, seed=seed).fit(indexed)
     # The solver passes over the mapped rows many times; map them once.
-    mapped = kmap.transform(indexed).select("label_index", "mapped").persist(StorageLevel.MEMORY_AND_DISK)
+    n = indexed.count()
+    mapped = kmap.transform(indexed).select("label_index", "mapped")
+    # Every solver iteration is a Spark job over these rows; keep about
+    # ROWS_PER_SOLVER_TASK rows per task so small fits do not pay for idle tasks
+    # and large fits keep their parallelism (coalesce does not shuffle).
+    tasks = max(1, min(mapped.rdd.getNumPartitions(), -(-n // ROWS_PER_SOLVER_TASK)))
+    mapped = mapped.coalesce(tasks).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        n = mapped.count()
         svc = LinearSVC(regParam=1.0 / (c * max(n, 1)), standardization=False, maxIter=max_iter, fitIntercept=True)
         k = len(indexer.getOrDefault(indexer.labels))
         ovr = OneVsRest(classifier=svc, featuresCol="mapped", labelCol="label_index", predictionCol="prediction_index",
