@@ -31,8 +31,9 @@ def distinct_records(log: DataFrame, columns: list[str] | None = None) -> DataFr
 
 
 def labelled_records(log: DataFrame, extra: list[str] | None = None) -> DataFrame:
-    rec = distinct_records(log, ["label", "prediction", *(extra or [])])
-    return rec.where(F.col("label").isNotNull())
+    """Distinct records with a label. Copies of a record are identical, so the
+    null-label filter runs before the dedupe and unlabelled rows never shuffle."""
+    return distinct_records(log.where(F.col("label").isNotNull()), ["label", "prediction", *(extra or [])])
 
 
 # --------------------------------------------------------------------------
