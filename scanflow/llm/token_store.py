@@ -18,19 +18,21 @@ writes all tables, so a lost executor costs only its tasks.
 from __future__ import annotations
 
 import hashlib
-import re
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 SHARD_SCHEMA = ("shard int, dictionary_sha256 string, doc_ids array<long>, n_tokens array<long>, "
                 "offsets array<long>, frames binary")
-#: Where a space stands between other white space, text can't be cut before it.
-UNSAFE_SPACE = re.compile(r"\s (?:\s|$)")
+#: White space on both sides of a space, where a text can't be cut before that space.
+WHITE = r"[\s\pZ\x0b\x1c-\x1f\x{85}]"
+UNSAFE_SPACE = f"{WHITE} (?:{WHITE}|$)"
 
 
 class WordEncoder:
@@ -38,7 +40,7 @@ class WordEncoder:
 
     A byte-level tokenizer never merges across the space in front of a word, so
     the ids of a text are those of its words with their leading space, in turn.
-    Texts where that could fail (spaces in a row) are encoded whole.
+    Texts where that could fail (white space in a row) are encoded whole.
     """
 
     def __init__(self, tokenizer_json: str, dtype: str, max_words: int = 400_000):
@@ -46,41 +48,60 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
-        self.dtype, self.max_words = dtype, max_words
+        self.dtype, self.max_words = np.dtype(dtype), max_words
         self.known: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, dtype=self.dtype).tobytes() for e in found]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian bytes."""
-        words = [None if UNSAFE_SPACE.search(t) else t.replace(" ", "\0 ").split("\0") if "\0" not in t else None for t in texts]
-        new = set()
-        for w in words:
-            if w is not None:
-                new.update(w)
-        new.difference_update(self.known)
-        if len(self.known) + len(new) > self.max_words:
-            self.known = {}
-            new = set().union(*(w for w in words if w is not None))
-        fresh = list(new)
-        self.known.update(zip(fresh, self._encode(fresh)))
-        whole = iter(self._encode([t for t, w in zip(texts, words) if w is None]))
-        get = self.known.__getitem__
-        return [next(whole) if w is None else b"".join(map(get, w)) for w in words]
-
-
-def _slices(texts: list[str], max_chars: int = 2_000_000) -> Iterator[slice]:
-    """Runs of texts with about ``max_chars`` characters together, one text at least."""
-    begin = held = 0
-    for i, t in enumerate(texts):
-        held += len(t)
-        if held >= max_chars:
-            yield slice(begin, i + 1)
-            begin, held = i + 1, 0
-    if begin < len(texts):
-        yield slice(begin, len(texts))
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.begins = np.zeros(max(vocabulary.values()) + 1, dtype=bool)  # ids that begin with a space
+        self.begins[[i for t, i in vocabulary.items() if t.startswith("\u0120")]] = True
+
+    def _encode(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=self.dtype)
+
+    def _learn(self, words: list[str]) -> None:
+        """Add words to ``known``, a few thousand to each call where they can stand side by side."""
+        plain = [w for w in words if len(w) > 1 and w[0] == " " and not w[1].isspace()]
+        for i in range(0, len(plain), 2000):
+            part = plain[i:i + 2000]
+            ids = self._encode("".join(part))
+            starts = np.flatnonzero(self.begins[ids])
+            if len(starts) == len(part):
+                held, at = ids.tobytes(), [*(starts * self.dtype.itemsize).tolist(), None]
+                self.known.update(zip(part, [held[a:b] for a, b in zip(at, at[1:])]))
+        self.known.update((w, self._encode(w).tobytes()) for w in words if w not in self.known)
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of each text; null is an empty text."""
+        texts = pc.fill_null(texts, "")
+        whole = pc.or_(pc.match_substring(texts, "\0"), pc.match_substring_regex(texts, UNSAFE_SPACE))
+        words = pc.split_pattern(pc.replace_substring(pc.if_else(whole, "", texts), " ", "\0 "), "\0")
+        coded = words.flatten().dictionary_encode()
+        vocabulary = coded.dictionary.to_pylist()
+        if len(self.known) > self.max_words:  # common words are in every run of texts, so they stay
+            self.known = {w: self.known[w] for w in vocabulary if w in self.known}
+        pieces = list(map(self.known.get, vocabulary))
+        new = [i for i, ids in enumerate(pieces) if ids is None]
+        self._learn([vocabulary[i] for i in new])
+        for i in new:
+            pieces[i] = self.known[vocabulary[i]]
+        sizes = np.fromiter(map(len, pieces), dtype=np.int32, count=len(pieces)) // self.dtype.itemsize
+        ids = np.frombuffer(b"".join(pieces), dtype=self.dtype)
+        index = coded.indices.to_numpy()
+        n = sizes[index]
+        ends = np.cumsum(n)
+        source = np.repeat(((np.cumsum(sizes) - sizes)[index] - (ends - n)), n)
+        source += np.arange(len(source))
+        cuts = np.concatenate([[0], ends])[words.offsets.to_numpy() - words.offsets[0].as_py()]
+        found = np.split(ids[source], cuts[1:-1])
+        for i in np.flatnonzero(whole.to_numpy(zero_copy_only=False)):
+            found[i] = self._encode(texts[i].as_py())
+        return found
+
+
+def _slices(texts: pa.Array, max_bytes: int = 8_000_000) -> Iterator[tuple[int, int]]:
+    """Begin and length of runs of texts with about ``max_bytes`` together, one text at least."""
+    held = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)) // max_bytes
+    begins = np.concatenate([[0], np.flatnonzero(np.diff(held)) + 1, [len(texts)]])
+    yield from ((int(a), int(b - a)) for a, b in zip(begins[:-1], begins[1:]) if b > a)
 
 
 def train_dictionary(docs: DataFrame, tokenizer_json: str, dtype: str, sample_docs: int = 1000,
@@ -97,7 +118,7 @@ def train_dictionary(docs: DataFrame, tokenizer_json: str, dtype: str, sample_do
     ids = [r[0] for r in chosen.collect()]
     rows = docs.where(F.col("doc_id").isin(ids)).select(F.substring("text", 1, sample_bytes).alias("t")).limit(sample_docs).collect() if ids else []
     encoder = WordEncoder(tokenizer_json, dtype)
-    samples = [b[:sample_bytes] for b in encoder.encode([r[0] or "" for r in rows]) if b]
+    samples = [b.tobytes()[:sample_bytes] for b in encoder.encode(pa.array([r[0] for r in rows], pa.string())) if len(b)]
     try:
         return zstandard.train_dictionary(min(size, sum(map(len, samples)) // 8), samples).as_bytes()
     except (zstandard.ZstdError, ValueError):
@@ -129,20 +150,19 @@ def write_token_store(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     n_shards = max(1, parts, docs.select("doc_id").count() // docs_per_shard)
     cuts = docs.agg(F.percentile_approx("doc_id", [i / n_shards for i in range(1, n_shards)] or [0.5], 100 * n_shards)).first()[0]
     cuts = np.unique(np.array(cuts or [], dtype=np.int64))
-    end = np.array([end_id], dtype=dtype).tobytes()
+    end = np.array([end_id], dtype=dtype)
 
-    def frames(batches):
+    def frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordEncoder(tokenizer_json, dtype)
         packer = zstandard.ZstdCompressor(level=level, dict_data=zstandard.ZstdCompressionDict(dictionary) if dictionary else None)
-        width = int(dtype[-1])
-        for pdf in batches:
-            texts = pdf["text"].fillna("").tolist()
-            for part in _slices(texts):
-                ids = [b + end for b in encoder.encode(texts[part])]
-                keys = pdf["doc_id"].iloc[part]
-                known = keys.notna().to_numpy()
-                shard = np.where(known, np.searchsorted(cuts, keys.fillna(0).astype("int64").to_numpy(), side="left"), 0)
-                yield pd.DataFrame({"shard": shard, "doc_id": keys, "n": [len(b) // width for b in ids], "frame": [packer.compress(b) for b in ids]})
+        for batch in batches:
+            for begin, length in _slices(batch["text"]):
+                keys = batch["doc_id"].slice(begin, length)
+                ids = [np.append(x, end) for x in encoder.encode(batch["text"].slice(begin, length))]
+                shard = np.searchsorted(cuts, pc.fill_null(keys, -(1 << 63)).to_numpy(), side="left")
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(shard, pa.int32()), keys, pa.array(map(len, ids), pa.int64()), pa.array(map(packer.compress, ids), pa.binary())],
+                    names=["shard", "doc_id", "n", "frame"])
 
     def pack(pdf: pd.DataFrame) -> dict:
         offsets = np.concatenate([[0], np.cumsum(pdf["frame"].map(len))])
@@ -162,7 +182,7 @@ def write_token_store(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
             yield pd.DataFrame([pack(pd.concat(held))])
 
     (docs.select(F.col("doc_id").cast("long"), "text")
-     .mapInPandas(frames, "shard int, doc_id long, n long, frame binary")
+     .mapInArrow(frames, "shard int, doc_id long, n long, frame binary")
      .repartition(parts, "shard").sortWithinPartitions("shard", "doc_id")
      .mapInPandas(shards, SHARD_SCHEMA)
      .write.option("compression", "none").parquet(f"{path}/shards"))
