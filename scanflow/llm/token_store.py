@@ -18,6 +18,8 @@ writes all tables, so a lost executor costs only its tasks.
 from __future__ import annotations
 
 import hashlib
+import sys
+import types
 import zlib
 from collections.abc import Iterator
 
@@ -28,6 +30,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from scanflow.llm.words import slices
+
 SHARD_SCHEMA = ("shard int, dictionary_sha256 string, doc_ids array<long>, n_tokens array<long>, "
                 "offsets array<long>, frames binary")
 #: White space on both sides of a space, where a text can't be cut before that space.
@@ -97,11 +101,13 @@ class WordEncoder:
         return found
 
 
-def _slices(texts: pa.Array, max_bytes: int = 8_000_000) -> Iterator[tuple[int, int]]:
-    """Begin and length of runs of texts with about ``max_bytes`` together, one text at least."""
-    held = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)) // max_bytes
-    begins = np.concatenate([[0], np.flatnonzero(np.diff(held)) + 1, [len(texts)]])
-    yield from ((int(a), int(b - a)) for a, b in zip(begins[:-1], begins[1:]) if b > a)
+def word_encoder(tokenizer_json: str, dtype: str) -> WordEncoder:
+    """This Python process's encoder: later tasks on the same worker find the words that earlier ones learned."""
+    kept = sys.modules.setdefault("_kept_word_encoders", types.ModuleType("_kept_word_encoders")).__dict__
+    key = hashlib.sha256(f"{dtype}{tokenizer_json}".encode()).hexdigest()
+    if key not in kept:
+        kept[key] = WordEncoder(tokenizer_json, dtype)
+    return kept[key]
 
 
 def train_dictionary(docs: DataFrame, tokenizer_json: str, dtype: str, sample_docs: int = 1000,
@@ -117,7 +123,7 @@ def train_dictionary(docs: DataFrame, tokenizer_json: str, dtype: str, sample_do
     chosen = docs.select("doc_id").where("doc_id IS NOT NULL").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_docs)
     ids = [r[0] for r in chosen.collect()]
     rows = docs.where(F.col("doc_id").isin(ids)).select(F.substring("text", 1, sample_bytes).alias("t")).limit(sample_docs).collect() if ids else []
-    encoder = WordEncoder(tokenizer_json, dtype)
+    encoder = word_encoder(tokenizer_json, dtype)
     samples = [b.tobytes()[:sample_bytes] for b in encoder.encode(pa.array([r[0] for r in rows], pa.string())) if len(b)]
     try:
         return zstandard.train_dictionary(min(size, sum(map(len, samples)) // 8), samples).as_bytes()
@@ -153,10 +159,10 @@ def write_token_store(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     end = np.array([end_id], dtype=dtype)
 
     def frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer_json, dtype)
+        encoder = word_encoder(tokenizer_json, dtype)
         packer = zstandard.ZstdCompressor(level=level, dict_data=zstandard.ZstdCompressionDict(dictionary) if dictionary else None)
         for batch in batches:
-            for begin, length in _slices(batch["text"]):
+            for begin, length in slices(batch["text"], 8_000_000):
                 keys = batch["doc_id"].slice(begin, length)
                 ids = [np.append(x, end) for x in encoder.encode(batch["text"].slice(begin, length))]
                 shard = np.searchsorted(cuts, pc.fill_null(keys, -(1 << 63)).to_numpy(), side="left")

@@ -17,11 +17,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-WORDS = 8  # 32-bit words in a block; every rule sets one bit in each
+from scanflow.llm import bloom
 
-# Odd multipliers that pick the bit of each word: powers of one odd constant.
-SALTS = np.array([pow(0x9E3779B1, i + 1, 1 << 32) for i in range(WORDS)], dtype=np.uint32)
+UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
 def with_url_parts(pages: DataFrame, url: str = "url") -> DataFrame:
@@ -33,35 +31,6 @@ def with_url_parts(pages: DataFrame, url: str = "url") -> DataFrame:
     })
 
 
-def _bits(hashes: np.ndarray, n_blocks: int) -> tuple[np.ndarray, np.ndarray]:
-    """Block number and one 32-bit mask per word for each 64-bit hash."""
-    h = hashes.astype(np.int64).view(np.uint64)
-    block = ((h >> np.uint64(32)) * np.uint64(n_blocks)) >> np.uint64(32)
-    low = (h & np.uint64(0xFFFFFFFF)).astype(np.uint32)
-    return block.astype(np.int64), np.uint32(1) << ((low[:, None] * SALTS) >> np.uint32(27))
-
-
-def build_filter(rules: DataFrame, max_bytes: int = 32 << 20) -> np.ndarray:
-    """The blocked Bloom filter of column ``rule``: an array of (blocks, 8) 32-bit words.
-
-    It has about 16 bits for each rule and never more than ``max_bytes``; a
-    longer list then only raises the share of URLs that go to the exact join.
-    """
-    n_blocks = int(min(max(1, rules.count() // 16), max_bytes // (4 * WORDS)))
-
-    def block_masks(batches):
-        for pdf in batches:
-            block, mask = _bits(pdf["h"].to_numpy(), n_blocks)
-            yield pd.DataFrame({"block": block} | {f"w{i}": mask[:, i].astype(np.int64) for i in range(WORDS)})
-
-    schema = "block long, " + ", ".join(f"w{i} long" for i in range(WORDS))
-    merged = (rules.select(F.xxhash64("rule").alias("h")).mapInPandas(block_masks, schema)
-              .groupBy("block").agg(*[F.bit_or(f"w{i}").alias(f"w{i}") for i in range(WORDS)]).toPandas())
-    out = np.zeros((n_blocks, WORDS), dtype=np.uint32)
-    out[merged["block"]] = merged.drop(columns="block").to_numpy().astype(np.uint32)
-    return out
-
-
 def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: str = "allow",
                max_filter_bytes: int = 32 << 20) -> DataFrame:
     """Add ``host``, ``path``, ``rule`` and ``verdict`` to every row of ``pages``.
@@ -72,8 +41,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: st
     ones too; columns of the input named like a new one are replaced.
     """
     rules = (rules.where(F.instr("rule", "/") > 0).groupBy("rule").agg(F.min("verdict").alias("verdict")))
-    bloom = build_filter(rules, max_filter_bytes)
-    n_blocks = len(bloom)
+    listed = bloom.build(rules.select(F.xxhash64("rule")), max_filter_bytes)
     # A rule's path is any prefix of the URL's, so prefixes are cut at the lengths that the list has.
     lengths = sorted(r[0] for r in rules.select((F.length("rule") - F.instr("rule", "/") + 1).alias("n")).distinct().collect())
     most_labels = rules.agg(F.max(F.size(F.split(F.substring_index("rule", "/", 1), r"\.")))).first()[0] or 1
@@ -83,9 +51,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: st
         sizes = hashes.map(len).to_numpy()
         if not sizes.sum():
             return pd.Series([np.zeros(0, dtype=bool)] * len(sizes))
-        block, mask = _bits(np.concatenate(hashes.to_numpy()), n_blocks)
-        hit = ((bloom[block] & mask) == mask).all(axis=1)
-        return pd.Series(np.split(hit, np.cumsum(sizes)[:-1]))
+        return pd.Series(np.split(bloom.may_hold(listed, np.concatenate(hashes.to_numpy())), np.cumsum(sizes)[:-1]))
 
     judged = with_url_parts(pages.drop("host", "path", "rule", "verdict"), url)
     labels = F.split("host", r"\.")
