@@ -50,3 +50,18 @@ def may_hold(bloom: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Which hashes may be members."""
     block, mask = _bits(hashes, len(bloom))
     return ((bloom[block] & mask) == mask).all(axis=1)
+
+
+def join_few(rows: DataFrame, few: DataFrame, key: str) -> DataFrame:
+    """Inner join of wide ``rows`` with a table that names some of their keys.
+
+    Rows whose key the filter rules out are dropped where they are read, so only
+    the others are shuffled.
+    """
+    bloom = build(few.select(F.xxhash64(key)))
+
+    @F.pandas_udf("boolean")
+    def may_be_there(hashes: pd.Series) -> pd.Series:
+        return pd.Series(may_hold(bloom, hashes.to_numpy()))
+
+    return rows.where(may_be_there(F.xxhash64(key))).join(few, key)

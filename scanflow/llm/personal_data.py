@@ -28,12 +28,13 @@ def _total(lengths: Column) -> Column:
     return F.aggregate(lengths, F.lit(0), lambda a, n: a + n)
 
 
-def matches(text: Column, pattern: str) -> Column:
+def matches(text: Column, pattern: str, needs: str = "") -> Column:
     """All matches from left to right, none overlapping, as ``start``, ``end`` (exclusive) and ``value``.
 
     Positions count code points. Spark's functions give the matches and the text
     between them; positions are running sums of their lengths, taken in blocks so
-    that the work follows the number of matches.
+    that the work follows the number of matches. Texts without the string ``needs`` are
+    taken to have none.
     """
     def place(values: Column, gaps: Column) -> Column:
         lengths = F.transform(values, lambda v, i: F.length(F.get(gaps, i)) + F.length(v))
@@ -50,7 +51,8 @@ def matches(text: Column, pattern: str) -> Column:
             values, lambda v, i: F.struct((F.get(stops, i) - F.length(v)).alias("start"), F.get(stops, i).alias("end"), v.alias("value")))))
 
     found = let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda v: let(F.split(text, pattern, -1), lambda g: place(v, g)))
-    return F.when(text.rlike(pattern), found).otherwise(F.array().cast("array<struct<start:int,end:int,value:string>>"))
+    may = F.contains(text, F.lit(needs)) if needs else F.lit(True)
+    return F.when(may & text.rlike(pattern), found).otherwise(F.array().cast("array<struct<start:int,end:int,value:string>>"))
 
 
 def _digits(value: Column) -> Column:
@@ -95,24 +97,26 @@ class Kind:
     confirm: Callable[[Column], Column] | None
     likely: float
     context: str
+    needs: str = ""
 
 
 # Patterns use possessive repeats and look behind for the start of a run, so that
-# long runs of letters or digits take one step for each character.
+# long runs of letters or digits take one step for each character. Most look back only
+# after a first fitting character, which few characters of a text are.
 KINDS = (
-    Kind("email", r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", None, 0.7, "mail|contact|write"),
-    Kind("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", _address, 0.6, r"\bip\b|address|server|host"),
-    Kind("card", r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){15,18}+(?![ -]?[0-9])", luhn, 0.7, "card|visa|credit|karte|tarjeta|carte"),
-    Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", _phone, 0.6, "phone|call|tel|mobile|fax"),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}+(?: ?[A-Z0-9]{1,3})?+(?![A-Za-z0-9])", mod_97, 0.7, "iban|account|konto|cuenta|compte"),
-    Kind("short_card", r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){12,14}+(?![ -]?[0-9])", luhn, 0.3, "card|visa|credit|amex|karte|tarjeta|carte"),
-    Kind("social_security", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", None, 0.3, r"\bssn\b|social security"),
+    Kind("email", r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", None, 0.7, "mail|contact|write", "@"),
+    Kind("ip", r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}", _address, 0.6, r"\bip\b|address|server|host"),
+    Kind("card", r"[0-9](?<![0-9]{2})(?<![0-9][ -][0-9])(?:[ -]?[0-9]){15,18}+(?![ -]?[0-9])", luhn, 0.7, "card|visa|credit|karte|tarjeta|carte"),
+    Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", _phone, 0.6, "phone|call|tel|mobile|fax", "+"),
+    Kind("iban", r"[A-Z](?<![A-Za-z0-9][A-Z])[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){2,7}+(?: ?[A-Z0-9]{1,3})?+(?![A-Za-z0-9])", mod_97, 0.7, "iban|account|konto|cuenta|compte"),
+    Kind("short_card", r"[0-9](?<![0-9]{2})(?<![0-9][ -][0-9])(?:[ -]?[0-9]){12,14}+(?![ -]?[0-9])", luhn, 0.3, "card|visa|credit|amex|karte|tarjeta|carte"),
+    Kind("social_security", r"[0-9](?<![0-9-][0-9])[0-9]{2}-[0-9]{2}-[0-9]{4}(?![0-9-])", None, 0.3, r"\bssn\b|social security"),
 )
 BASE = ("email", "ip", "card", "phone")
 
 
 def _found(text: Column, order: int, kind: Kind, threshold: float) -> Column:
-    spans = matches(text, kind.pattern)
+    spans = matches(text, kind.pattern, kind.needs)
     if kind.confirm:
         spans = F.filter(spans, lambda s: kind.confirm(s["value"]))
 
