@@ -125,9 +125,10 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, max_calibration: int = 20
     classes all rows get the same score. A column named ``score`` is replaced.
     """
     labels = labels.where("toxic IN (0, 1) AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
-    labelled = join_few(docs.select("doc_id", "text"), labels, "doc_id")
+    lowered = docs.select("doc_id", F.lower("text").alias("text"))
+    labelled = join_few(lowered, labels, "doc_id")
     held_back = F.pmod(F.xxhash64("doc_id", F.lit("calibration")), F.lit(4)) == 0
-    ratios = fit_ratios(docs, labelled.where(~held_back))
+    ratios = fit_ratios(lowered, labelled.where(~held_back))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -140,4 +141,4 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, max_calibration: int = 20
     def score(texts: pa.Array) -> pa.Array:
         return pa.array(1 / (1 + np.exp(-np.clip(slope * _evidence(texts, ratios) + intercept, -30, 30))))
 
-    return docs.withColumn("score", score(F.coalesce("text", F.lit(""))))
+    return docs.withColumn("score", score(F.lower(F.coalesce("text", F.lit("")))))

@@ -45,13 +45,20 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-def word_hashes(texts: pa.Array, table: np.ndarray = PLAIN) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A hash for each word, the number of words before each text (and all), and the byte at which each word begins."""
+def word_hashes(texts: pa.Array, table: np.ndarray = PLAIN, marks_apart: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A hash for each word, the number of words before each text (and all), and the byte at which each word begins.
+
+    With ``marks_apart`` every ASCII punctuation mark is a word of its own.
+    """
     data, offsets = text_bytes(texts)
     data = table[data]
     inside = data != 0
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
+    if marks_apart:
+        mark = inside & (LETTERS[data] == 0)
+        begins |= mark
+        begins[1:] |= mark[:-1] & inside[1:]
     edges = offsets[:-1][offsets[:-1] < len(data)]
     begins[edges] = inside[edges]
     at = np.flatnonzero(begins)
