@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scanflow.llm.bloom import join_few
@@ -42,9 +42,8 @@ def expressions(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     text = np.repeat(np.arange(len(offsets) - 1, dtype=np.int32), np.diff(offsets))[keep]
     data = np.where(data == 0, 32, data)[keep].astype(np.uint64)
     n = max(0, len(data) - LENGTH + 1)
-    runs = np.zeros(n, dtype=np.uint64)
-    for j in range(LENGTH):
-        runs = runs << np.uint64(8) | data[j:n + j]
+    two = data[:-1] << np.uint64(8) | data[1:]
+    runs = two[:n] << np.uint64(32) | two[2:n + 2] << np.uint64(16) | two[4:n + 4]
     within = text[:n] == text[len(text) - n:]
     return (mix(runs[within]) >> np.uint64(64 - SLOT_BITS)).astype(np.int64), text[:n][within]
 
@@ -56,12 +55,12 @@ def _count(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for begin, length in slices(batch["text"], 1_000_000):
                 slot, text = expressions(batch["text"].slice(begin, length))
-                label = batch["toxic"].slice(begin, length).fill_null(-1).to_numpy()[text]
-                for k in (0, 1):
-                    found, n = np.unique(slot[label == k], return_counts=True)
-                    seen[k, found] += n.astype(np.int32)
-                found, n = np.unique(np.unique(text.astype(np.int64) << SLOT_BITS | slot) & ((1 << SLOT_BITS) - 1), return_counts=True)
-                seen[2, found] += n.astype(np.int32)
+                label = batch["toxic"].slice(begin, length).fill_null(-1).to_numpy()
+                for k in np.intersect1d(label, [0, 1]):
+                    seen[k] += np.bincount(slot[label[text] == k], minlength=1 << SLOT_BITS).astype(np.int32)
+                standing = np.sort(text.astype(np.int64) << SLOT_BITS | slot)
+                standing = standing[np.append(True, standing[1:] != standing[:-1])[:len(standing)]] & ((1 << SLOT_BITS) - 1)
+                seen[2] += np.bincount(standing, minlength=1 << SLOT_BITS).astype(np.int32)
         some = np.flatnonzero(seen.any(axis=0))
         for part in np.array_split(some, len(some) // 100_000 + 1):
             yield pa.RecordBatch.from_arrays([pa.array(part, pa.int32()), *(pa.array(x[part].astype(np.int64)) for x in seen)],
@@ -78,18 +77,22 @@ def fit_ratios(docs: DataFrame, labelled: DataFrame) -> np.ndarray:
     """
     classes = _count(labelled.select("text", F.col("toxic").cast("int"))).select("slot", "ordinary", "toxic", F.lit(0).cast("long").alias("texts"))
     corpus = _count(docs.select("text", F.lit(None).cast("int").alias("toxic")))
-    counts = classes.union(corpus).groupBy("slot").agg(*[F.sum(c).alias(c) for c in ("ordinary", "toxic", "texts")]).toPandas()
-    table = np.zeros((3, 1 << SLOT_BITS))
-    table[:, counts["slot"]] = counts[["ordinary", "toxic", "texts"]].to_numpy().T
-    shared = (table[2] + 1) / (table[2] + 1).sum()
+    names = ("ordinary", "toxic", "texts")
+    counts = classes.union(corpus).groupBy("slot").agg(*[F.sum(c).alias(c) for c in names]).checkpoint()
+    total = counts.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in names],
+                       *[F.sum(F.least(F.col(c), F.lit(DISCOUNT))).alias(f"free_{c}") for c in names[:2]]).first()
+    if not total["ordinary"] or not total["toxic"]:
+        return np.zeros(1 << SLOT_BITS, dtype=np.float32)
 
-    def likelihood(seen: np.ndarray) -> np.ndarray:
-        total = max(seen.sum(), 1)
-        return np.maximum(seen - DISCOUNT, 0) / total + max(np.minimum(seen, DISCOUNT).sum(), 1e-9) / total * shared
+    def likelihood(name: str) -> Column:
+        shared = (F.col("texts") + 1) / (total["texts"] + (1 << SLOT_BITS))
+        return (F.greatest(F.col(name) - DISCOUNT, F.lit(0.0)) + total[f"free_{name}"] * shared) / total[name]
 
-    if not table[0].any() or not table[1].any():
-        return np.zeros(1 << SLOT_BITS, dtype=np.float32)
-    return np.log(likelihood(table[1]) / likelihood(table[0])).astype(np.float32)
+    ratios = counts.select("slot", F.log(likelihood("toxic") / likelihood("ordinary")).cast("float").alias("ratio")).toPandas()
+    unseen = np.log(total["free_toxic"] / total["toxic"] / (total["free_ordinary"] / total["ordinary"]))
+    out = np.full(1 << SLOT_BITS, unseen, dtype=np.float32)
+    out[ratios["slot"]] = ratios["ratio"]
+    return out
 
 
 def _evidence(texts: pa.Array, ratios: np.ndarray) -> np.ndarray:
