@@ -70,8 +70,8 @@ def _count(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(count, schema).groupBy("slot").agg(*[F.sum(c).alias(c) for c in ("ordinary", "toxic", "texts")])
 
 
-def fit_ratios(docs: DataFrame, labelled: DataFrame) -> np.ndarray:
-    """Log-likelihood ratio, toxic to ordinary, for every slot.
+def fit_leads(docs: DataFrame, labelled: DataFrame) -> np.ndarray:
+    """By how much each slot's log-likelihood ratio, toxic to ordinary, exceeds ``MARGIN``; 0 where it doesn't.
 
     ``docs`` has all texts, ``labelled`` those with a class in ``toxic``.
     """
@@ -88,19 +88,21 @@ def fit_ratios(docs: DataFrame, labelled: DataFrame) -> np.ndarray:
         shared = (F.col("texts") + 1) / (total["texts"] + (1 << SLOT_BITS))
         return (F.greatest(F.col(name) - DISCOUNT, F.lit(0.0)) + total[f"free_{name}"] * shared) / total[name]
 
-    ratios = counts.select("slot", F.log(likelihood("toxic") / likelihood("ordinary")).cast("float").alias("ratio")).toPandas()
+    # What neither class has seen gets this ratio, the higher the smaller the toxic sample. It tells nothing.
     unseen = np.log(total["free_toxic"] / total["toxic"] / (total["free_ordinary"] / total["ordinary"]))
-    out = np.full(1 << SLOT_BITS, unseen, dtype=np.float32)
-    out[ratios["slot"]] = ratios["ratio"]
+    lead = F.log(likelihood("toxic") / likelihood("ordinary")) - float(max(unseen + 0.25, MARGIN))
+    telling = counts.select("slot", lead.cast("float").alias("lead")).where("lead > 0").toPandas()
+    out = np.zeros(1 << SLOT_BITS, dtype=np.float32)
+    out[telling["slot"]] = telling["lead"]
     return out
 
 
-def _evidence(texts: pa.Array, ratios: np.ndarray) -> np.ndarray:
+def _evidence(texts: pa.Array, leads: np.ndarray) -> np.ndarray:
     """How far the toxic model is ahead of the ordinary one for each expression of a text, as a logarithm."""
     out = np.zeros(len(texts))
     for begin, length in slices(texts, 1_000_000):
         slot, text = expressions(texts.slice(begin, length))
-        ahead = np.bincount(text, weights=np.maximum(ratios[slot] - MARGIN, 0), minlength=length)
+        ahead = np.bincount(text, weights=leads[slot], minlength=length)
         out[begin:begin + length] = ahead / np.maximum(np.bincount(text, minlength=length), 1)
     return np.log(out + 1e-3)
 
@@ -115,7 +117,10 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.01) -> tuple[flo
         beta += np.clip(step, -2, 2)
         if np.abs(step).max() < 1e-8:
             break
-    return max(float(beta[0]), 0.0), float(beta[1])
+    if beta[0] > 0:
+        return float(beta[0]), float(beta[1])
+    share = (y.sum() + 0.5) / (len(y) + 1)  # nothing to go by but how common the class is
+    return 0.0, float(np.log(share / (1 - share)))
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, max_calibration: int = 20_000) -> DataFrame:
@@ -131,17 +136,17 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, max_calibration: int = 20
     lowered = docs.select("doc_id", F.lower("text").alias("text"))
     labelled = join_few(lowered, labels, "doc_id")
     held_back = F.pmod(F.xxhash64("doc_id", F.lit("calibration")), F.lit(4)) == 0
-    ratios = fit_ratios(lowered, labelled.where(~held_back))
+    leads = fit_leads(lowered, labelled.where(~held_back))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([pa.array(_evidence(batch["text"], ratios)), batch["toxic"]], names=["x", "toxic"])
+            yield pa.RecordBatch.from_arrays([pa.array(_evidence(batch["text"], leads)), batch["toxic"]], names=["x", "toxic"])
 
     sample = labelled.where(held_back).select("text", "toxic").mapInArrow(measure, "x double, toxic int").limit(max_calibration).toPandas()
     slope, intercept = fit_logistic(sample["x"].to_numpy(dtype=float), sample["toxic"].to_numpy(dtype=float))
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array(1 / (1 + np.exp(-np.clip(slope * _evidence(texts, ratios) + intercept, -30, 30))))
+        return pa.array(1 / (1 + np.exp(-np.clip(slope * _evidence(texts, leads) + intercept, -30, 30))))
 
     return docs.withColumn("score", score(F.lower(F.coalesce("text", F.lit("")))))
