@@ -22,7 +22,8 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
 
     Small inputs often arrive as one Parquet row group, i.e. one task, which would
     run per-image kernels serially. Inputs that already have enough partitions
-    are left alone, so large scans pay no shuffle.
+    are left alone, so large scans pay no shuffle. Pass the bare scan of a table:
+    asking a plan with shuffles for its partitions would run them.
     """
     spark = df.sparkSession
     target = min_partitions or spark.sparkContext.defaultParallelism
@@ -69,7 +70,7 @@ def ordered_positions(
         "_first",
         (F.sum("_cnt").over(w.rowsBetween(Window.unboundedPreceding, -1))).alias("_before"),
     ).fillna(0, subset=["_before"])
-    joined = tagged.join(F.broadcast(offsets), ["_pid", *group_by])
+    joined = tagged.join(offsets, ["_pid", *group_by])
     return joined.select(
         *df.columns,
         (F.col("_before") + F.col("_mid") - F.col("_first")).cast("long").alias(position_col),

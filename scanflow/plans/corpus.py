@@ -103,7 +103,8 @@ def candidate_samples(
     folder is not a class folder of the split.
     """
     cols = ["path", "length"] + (["content"] if with_content else [])
-    files = file_layout(read_table(spark, data_dir, IMAGE_FILES).select(*cols), root)
+    scan = read_table(spark, data_dir, IMAGE_FILES).select(*cols)
+    files = file_layout(spread(scan) if with_content else scan, root)
     samples = files.where(F.col("below_class") & F.col("is_image_name"))
     classes = class_dictionary_of(read_table(spark, data_dir, FOLDER_ENTRIES), root)
     joined = samples.join(
@@ -123,7 +124,7 @@ def candidate_samples(
 
 def kept_samples_shape(spark: SparkSession, data_dir: str, root: str = DEFAULT_CORPUS_ROOT) -> DataFrame:
     """Samples that ingest keeps, with their stored shape (decoded, pixels not returned)."""
-    cand = spread(candidate_samples(spark, data_dir, root).where(F.col("reason").isNull()))
+    cand = candidate_samples(spark, data_dir, root).where(F.col("reason").isNull())
     probed = cand.select(
         "path", "length", "split", "class_name", "label", "n_classes", images.probe(F.col("content")).alias("img")
     )
@@ -265,8 +266,8 @@ FROM samples WHERE label IS NOT NULL
 
 def decode_images(spark: SparkSession, data_dir: str, corpus_root: str = DEFAULT_CORPUS_ROOT) -> DataFrame:
     """Decode every image-named file, wherever it lies, to RGB at its stored size."""
-    files = file_layout(read_table(spark, data_dir, IMAGE_FILES).select("path", "content"), corpus_root)
-    named = spread(files.where(F.col("is_image_name")).select("path", "content"))
+    files = file_layout(spread(read_table(spark, data_dir, IMAGE_FILES).select("path", "content")), corpus_root)
+    named = files.where(F.col("is_image_name")).select("path", "content")
     dec = named.select("path", images.decode(F.col("content")).alias("img"))
     return dec.select(
         "path",
@@ -283,16 +284,17 @@ def decoded_samples(
     corpus_root: str = DEFAULT_CORPUS_ROOT,
     size: int = 32,
     interpolation: str = "bilinear",
+    gray: bool = False,
 ) -> DataFrame:
     """Folder-valid samples decoded and resized, with ``ok`` false for undecodable bytes."""
-    cand = spread(candidate_samples(spark, data_dir, corpus_root).where(F.col("reason").isNull()))
+    cand = candidate_samples(spark, data_dir, corpus_root).where(F.col("reason").isNull())
     dec = cand.select(
         "path",
         "length",
         "split",
         "class_name",
         "label",
-        images.decode_resized(F.col("content"), size, interpolation).alias("img"),
+        images.decode_resized(F.col("content"), size, interpolation, gray).alias("img"),
     )
     return dec.select(
         "path",
@@ -323,6 +325,14 @@ def sample_images(
     return dec.where(F.col("ok")).select(*IMAGE_COLUMNS)
 
 
+def load_gray_folder(spark: SparkSession, data_dir: str, out_dir: str | None = None, corpus_root: str = DEFAULT_CORPUS_ROOT) -> DataFrame:
+    """Every usable sample as one 32x32 gray image; unusable ones go to a quarantine table with the reason."""
+    out_dir = out_dir or store.new_run_dir(spark, "load_gray_folder")
+    store.write_version(folder_quarantine_report(spark, data_dir, corpus_root), f"{out_dir}/quarantine")
+    images = decoded_samples(spark, data_dir, corpus_root, gray=True).where("ok")
+    return images.select("path", "split", "label", F.col("pixels").alias("gray"))
+
+
 def ingest_image_folder(
     spark: SparkSession,
     data_dir: str,
@@ -358,7 +368,7 @@ def ingest_image_folder(
 
 def folder_quarantine_report(spark: SparkSession, data_dir: str, corpus_root: str = DEFAULT_CORPUS_ROOT) -> DataFrame:
     """Samples the ingest rejects, with the reason, for curators to fix."""
-    cand = spread(candidate_samples(spark, data_dir, corpus_root))
+    cand = candidate_samples(spark, data_dir, corpus_root)
     checked = cand.select(
         "path",
         "length",

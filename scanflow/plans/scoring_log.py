@@ -92,7 +92,7 @@ def evaluate_prediction_log(
     table_dir = table_dir or store.new_run_dir(spark, "run_metrics")
     result = run_metrics(read_table(spark, data_dir, PREDICTION_LOG))
     store.write_version(result, table_dir, partition_by=["run_id"])
-    written = store.read_latest(spark, table_dir)
+    written = store.read_latest(spark, table_dir, result.schema)
     return written.select("run_id", "batch_id", "n_rows", *metrics.METRIC_COLUMNS)
 
 

@@ -47,6 +47,12 @@ def folder_hog_features(spark: SparkSession, data_dir: str, corpus_root: str = D
     return folder_features(spark, data_dir, "hog", corpus_root).select("path", "split", "label", "features")
 
 
+def folder_lbp_features(spark: SparkSession, data_dir: str, corpus_root: str = DEFAULT_CORPUS_ROOT) -> DataFrame:
+    """The LBP, GLCM and Gabor vectors of every usable image in the labelled folder."""
+    images = corpus.sample_images(spark, data_dir, corpus_root)
+    return images.select("path", "split", "label", *[ft.extract(F.col("pixels"), name).alias(name) for name in ("lbp", "glcm", "gabor")])
+
+
 def _with_vector(df: DataFrame) -> DataFrame:
     from pyspark.ml.functions import array_to_vector
 
@@ -212,8 +218,11 @@ def compare_svm_kernels(spark: SparkSession, data_dir: str, kernels: tuple[str,
 
 def gamma_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """The RBF width 'scale' = 1 / (d * variance of all train HOG entries), and 'auto' = 1 / d."""
-    train = folder_hog_features(spark, data_dir).where(F.col("split") == "train")
-    n, d, var, gamma = md.scale_gamma(train, "features")
+    train = folder_hog_features(spark, data_dir).where(F.col("split") == "train").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        n, d, var, gamma = md.scale_gamma(train, "features")
+    finally:
+        train.unpersist()
     d = d or ft.feature_length("hog")
     return spark.createDataFrame(
         [(n, d, float(var), float(gamma), md.gamma_auto(d))],
@@ -221,13 +230,6 @@ def gamma_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-GAMMA_SCALE_FROM_FEATURES_SQL = """
-SELECT count(DISTINCT path) AS n_rows, 324 AS n_features, var_pop(v) AS variance,
-  CASE WHEN var_pop(v) = 0 THEN 1 ELSE 1 / (324 * var_pop(v)) END AS gamma_scale, 1 / 324 AS gamma_auto
-FROM (SELECT path, unnest(features) AS v FROM hog_rows)
-"""
-
-
 def kernel_feature_map(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
     """Nystrom-map the train HOG vectors for the RBF kernel; flag the landmarks.
 
@@ -270,11 +272,12 @@ def model_save_load(spark: SparkSession, data_dir: str, model: str = "rf", model
         ).persist(StorageLevel.MEMORY_AND_DISK)
         before = pipe.transform(test_imgs).select("path", "label", "prediction")
         after = loaded.transform(test_imgs).select("path", F.col("prediction").alias("prediction_reloaded"))
-        rows = before.join(after, "path").select("path", "label", "prediction", "prediction_reloaded").collect()
+        both = before.join(after, "path").select("path", "label", "prediction", "prediction_reloaded")
+        written = store.write_version(both, f"{models_dir}/predictions")
         test_imgs.unpersist()
     finally:
         feats.unpersist()
-    return spark.createDataFrame(rows, "path string, label int, prediction int, prediction_reloaded int")
+    return spark.read.parquet(written)
 
 
 def batch_score_images(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:

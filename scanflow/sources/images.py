@@ -35,7 +35,7 @@ PROBE_TYPE = StructType(
 DECODED_TYPE = StructType(PROBE_TYPE.fields + [StructField("pixels", ArrayType(IntegerType()), True)])
 
 
-def _decode_series(content: pd.Series, size: int | None, interpolation: str, with_pixels: bool) -> pd.DataFrame:
+def _decode_series(content: pd.Series, size: int | None, interpolation: str, with_pixels: bool, gray: bool = False) -> pd.DataFrame:
     resize = px.RESIZERS[interpolation] if size else None
     ok, hs, ws, cs, pix = [], [], [], [], []
     for data in content:
@@ -53,6 +53,8 @@ def _decode_series(content: pd.Series, size: int | None, interpolation: str, wit
         ws.append(rgb.shape[1])
         cs.append(stored)
         if with_pixels:
+            if gray:
+                rgb = px.gray(rgb[None])[0][..., None]
             img = resize(rgb, size, size) if resize else rgb
             pix.append(img.reshape(-1).astype(np.int32))
     out = pd.DataFrame(
@@ -88,8 +90,8 @@ def decode(content: Column) -> Column:
     return _decode_native(content)
 
 
-def decode_resized(content: Column, size: int = 32, interpolation: str = "bilinear") -> Column:
-    """Decode and resize to ``size`` x ``size`` RGB in one pass.
+def decode_resized(content: Column, size: int = 32, interpolation: str = "bilinear", gray: bool = False) -> Column:
+    """Decode and resize to ``size`` x ``size`` in one pass, RGB or (made gray before resizing) one channel.
 
     ``height``, ``width`` and ``channels`` describe the stored image.
     """
@@ -100,6 +102,6 @@ def decode_resized(content: Column, size: int = 32, interpolation: str = "biline
 
     @F.pandas_udf(DECODED_TYPE)
     def _decode_sized(c: pd.Series) -> pd.DataFrame:
-        return _decode_series(c, size, interpolation, True)
+        return _decode_series(c, size, interpolation, True, gray)
 
     return _decode_sized(content)

@@ -10,7 +10,7 @@ Parsing is Spark's own JSON reader (``from_json``) into
 and string-typed values keep each token's JSON text, so validity is decided by
 Column expressions without a Python round trip:
 
-* a message that is not an object of objects is ``malformed``;
+* a message that is not one object of objects, or has text around it, is ``malformed``;
 * a record without exactly 3,073 values is ``wrong_length``;
 * a record with a pixel that is not an integer in 0-255 is ``pixel_out_of_range``;
 * a record whose last value is neither an integer nor null is ``bad_label``.
@@ -38,7 +38,11 @@ PIXEL_OUT_OF_RANGE = "pixel_out_of_range"
 BAD_LABEL = "bad_label"
 
 _INTEGER = r"^-?[0-9]+$"
+# One object of flat objects and nothing after it; brackets inside strings don't count.
+_STRING = r'"(?:[^"\\]|\\.)*+"'
+_CLOSED = r"^\s*+\{(?:[^{}\"]|" + _STRING + r"|\{(?:[^{}\"]|" + _STRING + r")*+\})*+\}\s*+$"
 MESSAGE_SCHEMA = "map<string,map<string,string>>"
+MESSAGE_COLUMNS = ["offset", "producer_id", "batch_no", "sent_at"]
 
 
 def first_deliveries(messages: DataFrame) -> DataFrame:
@@ -69,24 +73,17 @@ def checked_records(messages: DataFrame) -> DataFrame:
     Columns: offset, producer_id, batch_no, sent_at, record_key, reason (null for
     a valid record), label and pixels (HWC; both null unless valid).
     """
+    # A quoted scalar gets a letter in front, so that "7" doesn't pass for the number 7.
+    value = F.regexp_replace("value", r':\s*"', ':"q')
     parsed = messages.select(
-        "offset", "producer_id", "batch_no", "sent_at",
-        F.from_json(F.col("value"), MESSAGE_SCHEMA).alias("_msg"),
-    )
-    malformed = parsed.where(F.col("_msg").isNull()).select(
-        "offset", "producer_id", "batch_no", "sent_at",
-        F.lit(None).cast("string").alias("record_key"),
-        F.lit(MALFORMED).alias("reason"),
-        F.lit(None).cast("int").alias("label"),
-        F.lit(None).cast("array<int>").alias("pixels"),
-    )
-    records = parsed.where(F.col("_msg").isNotNull()).select(
-        "offset", "producer_id", "batch_no", "sent_at",
-        F.explode("_msg").alias("record_key", "_rec"),
-    ).select(
-        "offset", "producer_id", "batch_no", "sent_at", "record_key",
-        F.map_values("_rec").alias("_vals"),
+        *MESSAGE_COLUMNS,
+        F.when(F.col("value").rlike(_CLOSED), F.from_json(value, MESSAGE_SCHEMA, {"allowSingleQuotes": "false"})).alias("_msg"),
     )
+    whole = F.coalesce(~F.exists(F.map_values("_msg"), lambda r: r.isNull()), F.lit(False))
+    nothing = F.array(F.struct(F.lit(None).cast("string").alias("key"), F.lit(None).cast("map<string,string>").alias("value")))
+    records = parsed.select(
+        *MESSAGE_COLUMNS, F.explode(F.when(whole, F.map_entries("_msg")).otherwise(nothing)).alias("_entry")
+    ).select(*MESSAGE_COLUMNS, F.col("_entry.key").alias("record_key"), F.map_values("_entry.value").alias("_vals"))
     vals = F.col("_vals")
     pixels_text = F.slice(vals, 1, N_PIXELS)
     last = F.element_at(vals, -1)
@@ -96,7 +93,8 @@ def checked_records(messages: DataFrame) -> DataFrame:
     )
     label_ok = last.isNull() | F.coalesce(_is_int(last) & last.try_cast("int").isNotNull(), F.lit(False))
     reason = (
-        F.when(F.size(vals) != N_PIXELS + 1, F.lit(WRONG_LENGTH))
+        F.when(F.col("record_key").isNull(), F.lit(MALFORMED))
+        .when(F.size(vals) != N_PIXELS + 1, F.lit(WRONG_LENGTH))
         .when(~pixels_ok, F.lit(PIXEL_OUT_OF_RANGE))
         .when(~label_ok, F.lit(BAD_LABEL))
     )
@@ -106,12 +104,11 @@ def checked_records(messages: DataFrame) -> DataFrame:
     valid = F.col("reason").isNull()
     # Index the parsed values directly: each lookup is O(1), whereas indexing a
     # computed array inside a lambda would recompute that array per element.
-    out = checked.select(
+    return checked.select(
         "offset", "producer_id", "batch_no", "sent_at", "record_key", "reason",
         F.when(valid, last.try_cast("int")).alias("label"),
         F.when(valid, px.chw_to_hwc(vals, HEIGHT, WIDTH, CHANNELS, cast="int")).alias("pixels"),
     )
-    return out.unionByName(malformed)
 
 
 def valid_records(messages: DataFrame) -> DataFrame:

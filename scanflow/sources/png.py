@@ -28,8 +28,6 @@ ADAM7 = [(0, 0, 8, 8), (0, 4, 8, 8), (4, 0, 4, 8), (0, 2, 4, 4), (2, 0, 2, 4), (
 CHANNELS = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
 ALLOWED_DEPTHS = {0: (1, 2, 4, 8, 16), 2: (8, 16), 3: (1, 2, 4, 8), 4: (8, 16), 6: (8, 16)}
 
-MAX_SIDE = 1 << 15
-
 
 class DecodeError(ValueError):
     """The bytes are not a PNG image this decoder can read."""
@@ -136,7 +134,7 @@ def decode(data: bytes) -> tuple[np.ndarray, int]:
         raise DecodeError("unsupported colour type or bit depth")
     if comp != 0 or filt != 0 or interlace not in (0, 1):
         raise DecodeError("unsupported compression, filter or interlace method")
-    if not (0 < width <= MAX_SIDE and 0 < height <= MAX_SIDE):
+    if not (width and height):
         raise DecodeError("bad image size")
     if ctype_ == 3 and palette is None:
         raise DecodeError("palette image without PLTE")
@@ -156,6 +154,8 @@ def decode(data: bytes) -> tuple[np.ndarray, int]:
             raise DecodeError("truncated image data")
         samples = _samples(_unfilter(raw, height, rowbytes(width), bpp), width, channels, depth)
     else:
+        if len(raw) < width * height * channels * depth // 8:
+            raise DecodeError("truncated image data")
         samples = np.zeros((height, width, channels), dtype=np.uint8)
         pos = 0
         for r0, c0, dr, dc in ADAM7:

@@ -42,6 +42,8 @@ def work_root(spark: SparkSession) -> str:
             return current.rstrip("/")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = f"{warehouse.rstrip('/')}/_checkpoints"
+        if not sc.master.startswith("local[") and sc.master != "local" and _fs(spark, root)[1].getScheme() == "file":
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
     if not sc.getCheckpointDir():
         # DataFrame.checkpoint() writes under the context's folder; align it.
         sc.setCheckpointDir(root)
@@ -65,6 +67,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    jpath, fs = _fs(spark, path)
+    return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())
+
+
 def list_children(spark: SparkSession, path: str) -> list[str]:
     """Sub-folder names of ``path`` (empty when it does not exist)."""
     jpath, fs = _fs(spark, path)
@@ -119,11 +126,13 @@ def latest_version(spark: SparkSession, table_dir: str) -> str | None:
     return None
 
 
-def read_latest(spark: SparkSession, table_dir: str) -> DataFrame:
+def read_latest(spark: SparkSession, table_dir: str, schema=None) -> DataFrame:
+    """The newest complete version. A ``schema`` keeps the types of columns that the table is partitioned by."""
     path = latest_version(spark, table_dir)
     if path is None:
         raise FileNotFoundError(f"no complete version under {table_dir}")
-    return spark.read.option("basePath", path).parquet(path)
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.option("basePath", path).parquet(path)
 
 
 def append_commit(
@@ -159,11 +168,7 @@ def read_commits(
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    frames = [reader.parquet(p) for p in paths]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
-    return out
+    return reader.option("basePath", table_dir).parquet(*paths).drop("commit")
 
 
 # --------------------------------------------------------------------------
@@ -207,19 +212,13 @@ def epoch_done(spark: SparkSession, table_dir: str, epoch: int) -> bool:
 def read_epochs(
     spark: SparkSession, table_dir: str, schema, before: int | None = None, upto: int | None = None
 ) -> DataFrame:
-    """Union of complete epochs (optionally only those < before or <= upto), with an ``epoch`` column."""
+    """All complete epochs (or only those < before or <= upto) in one scan, with an ``epoch`` column."""
     from pyspark.sql import functions as F
 
-    frames = []
-    for epoch, path in sorted(complete_epochs(spark, table_dir).items()):
-        if before is not None and epoch >= before:
-            continue
-        if upto is not None and epoch > upto:
-            continue
-        frames.append(spark.read.schema(schema).option("basePath", path).parquet(path).withColumn("epoch", F.lit(epoch).cast("long")))
-    if not frames:
-        return spark.createDataFrame([], schema).withColumn("epoch", F.lit(0).cast("long")).limit(0)
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    paths = [path for epoch, path in sorted(complete_epochs(spark, table_dir).items())
+             if (before is None or epoch < before) and (upto is None or epoch <= upto)]
+    names = spark.createDataFrame([], schema).columns
+    if not paths:
+        return spark.createDataFrame([], schema).withColumn("epoch", F.lit(0).cast("long"))
+    read = spark.read.schema(schema).option("basePath", table_dir).parquet(*paths)
+    return read.select(*names, F.col("epoch").cast("long").alias("epoch"))

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from scanflow.sources.store import is_folder
+
 IMAGE_FILES = "image_files"
 FOLDER_ENTRIES = "folder_entries"
 MESSAGES = "messages"
@@ -34,15 +36,15 @@ def stream_table(
 ) -> DataFrame:
     """Streaming read of one table.
 
-    The file stream source only accepts folders, so the folder is watched and
-    file names are filtered to the table's own Parquet files. The schema is
+    A table stored as a folder of part files is watched itself. For a table of
+    one file the data folder is watched, and file names are filtered to the
+    table's own, because the file stream source only accepts folders. The schema is
     taken from the files present now, as a streaming source needs it up front.
     """
-    schema = read_table(spark, data_dir, name).schema
-    reader = (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}*.parquet")
-    )
+    path = table_path(data_dir, name)
+    reader = spark.readStream.schema(read_table(spark, data_dir, name).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(data_dir)
+    if is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(data_dir)
