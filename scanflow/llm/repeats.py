@@ -39,14 +39,19 @@ _BASE = STEPS[40]
 _BYTES = mix(np.arange(256, dtype=np.uint64) + STEPS[41])
 
 
+def _sums(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Running sums and factors from which ``(sums[b] - sums[a]) * factors[a]`` hashes the bytes from a to b, wherever they stand."""
+    powers = np.cumprod(np.full(len(data), _BASE, dtype=np.uint64))
+    factors = np.cumprod(np.full(len(data), pow(int(_BASE), -1, 1 << 64), dtype=np.uint64))
+    return np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(_BYTES[data] * powers, dtype=np.uint64)]), factors
+
+
 def rolling(data: np.ndarray, length: int) -> np.ndarray:
     """A 64-bit hash of every run of ``length`` bytes."""
     if len(data) < length:
         return np.zeros(0, dtype=np.uint64)
-    powers = np.cumprod(np.full(len(data), _BASE, dtype=np.uint64))
-    inverse = np.cumprod(np.full(len(data) - length + 1, pow(int(_BASE), -1, 1 << 64), dtype=np.uint64))
-    sums = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(_BYTES[data] * powers, dtype=np.uint64)])
-    return mix((sums[length:] - sums[:-length]) * inverse)
+    sums, factors = _sums(data)
+    return mix((sums[length:] - sums[:-length]) * factors[:len(data) - length + 1])
 
 
 def _smallest(values: np.ndarray, width: int) -> np.ndarray:
@@ -58,20 +63,22 @@ def _smallest(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(since[:n], upto[width - 1:width - 1 + n])
 
 
-def pieces(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Anchor, first string, number of strings and text of each piece."""
+def pieces(data: np.ndarray, offsets: np.ndarray, length: int) -> dict[str, np.ndarray]:
+    """Of each piece: its anchor, a hash of its text, its text's number and where in it the piece begins, and how many strings begin in it."""
     if len(data) < length:
-        return (np.zeros(0, dtype=np.int64),) * 4
-    hashes = rolling(data, ANCHOR)
+        return dict.fromkeys(("anchor", "key", "text", "at", "n"), np.zeros(0, dtype=np.int64))
+    sums, factors = _sums(data)
+    hashes = mix((sums[ANCHOR:] - sums[:-ANCHOR]) * factors[:len(data) - ANCHOR + 1])
     place = np.arange(len(hashes), dtype=np.uint64) & POSITION
     anchor = _smallest((hashes & ~POSITION) | place, length - ANCHOR + 1)
     text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[:len(anchor)]
     inside = np.arange(len(anchor)) + length <= offsets[1:][text]
     change = np.append(True, (anchor[1:] != anchor[:-1]) | (text[1:] != text[:-1]) | (inside[1:] != inside[:-1]))
     at = np.flatnonzero(change)
-    count = np.diff(np.append(at, len(anchor)))
-    at, count = at[inside[at]], count[inside[at]]
-    return (anchor[at] >> np.uint64(24)).astype(np.int64), at, count, text[at]
+    n = np.diff(np.append(at, len(anchor)))
+    at, n = at[inside[at]], n[inside[at]]
+    key = mix((sums[at + n + length - 1] - sums[at]) * factors[at] + n.astype(np.uint64))
+    return {"anchor": (anchor[at] >> np.uint64(24)).astype(np.int64), "key": key.view(np.int64), "text": text[at], "at": at - offsets[text[at]], "n": n}
 
 
 def repeated_suffixes(strings: list[bytes], copies: np.ndarray, length: int) -> list[np.ndarray]:
@@ -107,47 +114,46 @@ def find_repeats(texts: DataFrame, length: int) -> DataFrame:
     """``row``, ``begin`` and ``end`` of spans of strings that start elsewhere too, for ``texts`` (``row``, ``text``)."""
     spark = texts.sparkSession
 
-    def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for begin, size in slices(batch["text"], 1_000_000):
-                found = pieces(*text_bytes(batch["text"].slice(begin, size)), length)[0]
-                yield pa.RecordBatch.from_arrays([pa.array(found)], names=["anchor"])
+                found = pieces(*text_bytes(batch["text"].slice(begin, size)), length)
+                row = batch["row"].slice(begin, size).take(pa.array(found.pop("text")))
+                yield pa.RecordBatch.from_arrays([row, *map(pa.array, found.values())], names=["row", *found])
 
-    twice = texts.select("text").mapInArrow(anchors, "anchor long").groupBy("anchor").count().where("count > 1").select("anchor")
-    known = bloom.build(twice.checkpoint())
+    path = new_run_dir(spark, "repeats")
+    texts.mapInArrow(cut, "row long, anchor long, key long, at long, n long").write.parquet(path)
+    stored = spark.read.parquet(path)
+    kinds = (stored.groupBy("anchor", "key").agg(F.count("*").alias("copies"), F.min(F.struct("row", "at")).alias("first")))
+    contested = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
+    open_pieces = kinds.join(contested, "anchor").select("anchor", "key", "copies", "kinds", "first.*").checkpoint()
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    # One text of each contested piece, read again from where it first stands.
+    place = F.col("row").bitwiseXOR(F.shiftleft("at", 40)).bitwiseXOR(F.col("at"))
+    known = bloom.build(open_pieces.select(place))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for begin, size in slices(batch["text"], 1_000_000):
                 data, offsets = text_bytes(batch["text"].slice(begin, size))
-                anchor, at, count, text = pieces(data, offsets, length)
-                if len(anchor):
-                    on = bloom.may_hold(known, anchor)
-                    anchor, at, count, text = anchor[on], at[on], count[on], text[on]
+                found = pieces(data, offsets, length)
+                row = batch["row"].slice(begin, size).to_numpy()[found["text"]]
+                on = np.flatnonzero(bloom.may_hold(known, row ^ (found["at"] << 40) ^ found["at"]))
+                begins = (offsets[found["text"]] + found["at"])[on]
                 held = data.tobytes()
-                strings = [held[a:a + n + length - 1] for a, n in zip(at.tolist(), count.tolist())]
-                yield pa.RecordBatch.from_arrays(
-                    [batch["row"].slice(begin, size).take(pa.array(text)), pa.array(anchor), pa.array(at - offsets[text]), pa.array(strings, pa.binary())],
-                    names=["row", "anchor", "at", "piece"])
-
-    path = new_run_dir(spark, "repeats")
-    (texts.mapInArrow(cut, "row long, anchor long, at long, piece binary")
-     .withColumn("key", F.xxhash64("piece")).write.parquet(path))
-    stored = spark.read.parquet(path)
-    kinds = stored.groupBy("anchor", "key").count()
-    crowds = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1").checkpoint()
-    several = crowds.where(F.col("kinds") <= CROWDED)
-    whole = kinds.where("count > 1").select("anchor", "key")
+                strings = [held[a:b] for a, b in zip(begins.tolist(), (begins + found["n"][on] + length - 1).tolist())]
+                yield pa.RecordBatch.from_arrays([pa.array(row[on]), pa.array(found["at"][on]), pa.array(strings, pa.binary())], names=["row", "at", "piece"])
 
-    distinct = stored.groupBy("anchor", "key").agg(F.count("*").alias("copies"), F.first("piece").alias("piece"))
-    arrays = max(int(spark.conf.get("spark.sql.shuffle.partitions")), (several.agg(F.sum("kinds")).first()[0] or 0) // TOGETHER)
+    distinct = (texts.mapInArrow(read, "row long, at long, piece binary").join(open_pieces, ["row", "at"])
+                .dropDuplicates(["anchor", "key"]).select("anchor", "key", "copies", "kinds", "piece").checkpoint())
+    arrays = max(int(spark.conf.get("spark.sql.shuffle.partitions")), distinct.count() // TOGETHER)
 
     def compare(rows: pa.Table) -> pa.Table:
         marks = repeated_suffixes(rows["piece"].to_pylist(), rows["copies"].to_numpy(), length)
         return pa.table({"anchor": rows["anchor"], "key": rows["key"],
                          "runs": pa.array([_runs(m) for m in marks], pa.list_(pa.struct([("begin", pa.int32()), ("end", pa.int32())])))})
 
-    sorted_runs = (distinct.join(several, "anchor")
+    sorted_runs = (distinct.where(F.col("kinds") <= CROWDED).select("anchor", "key", "copies", "piece")
                    .withColumn("part", F.pmod(F.xxhash64("anchor"), F.lit(arrays)))
                    .groupBy("part").applyInArrow(compare, f"anchor long, key long, runs {RUNS}"))
 
@@ -162,16 +168,19 @@ def find_repeats(texts: DataFrame, length: int) -> DataFrame:
                      pa.array(np.concatenate([np.arange(len(m)) for m in marks]).astype(np.int32)), pa.array(np.concatenate(marks).view(np.int64))],
                     names=["anchor", "key", "copies", "at", "print"])
 
-    spread = (distinct.join(crowds.where(F.col("kinds") > CROWDED), "anchor").select("anchor", "key", "copies", "piece")
+    spread = (distinct.where(F.col("kinds") > CROWDED).select("anchor", "key", "copies", "piece")
               .mapInArrow(fingerprints, "anchor long, key long, copies long, at int, print long"))
-    common = spread.groupBy("print").agg(F.sum("copies").alias("n")).where("n > 1").select("print")
-    spread_runs = (spread.join(common, "print").groupBy("anchor", "key")
+    common = spread.groupBy("print").agg(F.sum("copies").alias("total")).where("total > 1").select("print")
+    spread_runs = (spread.where("copies = 1").join(common, "print").groupBy("anchor", "key")
                    .agg(F.transform(F.collect_set("at"), lambda a: F.struct(a.alias("begin"), (a + 1).cast("int").alias("end"))).alias("runs")))
 
-    spans = stored.select("row", "anchor", "key", "at", (F.length("piece") - length + 1).alias("n"))
-    partly = spans.join(sorted_runs.unionByName(spread_runs), ["anchor", "key"]).select("row", "at", F.inline("runs"))
-    fully = spans.join(whole, ["anchor", "key"], "left_semi").select("row", "at", F.lit(0).alias("begin"), F.col("n").alias("end"))
-    return partly.union(fully).select("row", (F.col("at") + F.col("begin")).alias("begin"), (F.col("at") + F.col("end") + length - 1).alias("end"))
+    # Pieces that stand in the corpus more than once are repeated as a whole, whatever else is like them.
+    several = kinds.where("copies > 1").select("anchor", "key")
+    partly = sorted_runs.unionByName(spread_runs).join(several, ["anchor", "key"], "left_anti")
+    runs = partly.unionByName(several.withColumn("runs", F.lit(None).cast(RUNS)))
+    everything = F.array(F.struct(F.lit(0).alias("begin"), F.col("n").cast("int").alias("end")))
+    return (stored.join(runs, ["anchor", "key"]).select("row", "at", F.inline(F.coalesce("runs", everything)))
+            .select("row", (F.col("at") + F.col("begin")).alias("begin"), (F.col("at") + F.col("end") + length - 1).alias("end")))
 
 
 def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
