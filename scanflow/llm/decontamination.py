@@ -55,11 +55,12 @@ def _grams(rows: DataFrame, key: str, n: int, known: np.ndarray | None = None) -
     return rows.select(F.col(key).cast("long"), "text").mapInArrow(find, f"{key} long, gram long, at long")
 
 
-def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, n: int = 4, spread: int = 4, threshold: float = 0.5) -> DataFrame:
+def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, n: int = 3, spread: int = 2, threshold: float = 0.4) -> DataFrame:
     """``doc_id``, ``item_id``, ``similarity`` and ``end_word`` for every document that holds a benchmark item.
 
     ``similarity`` is the best alignment's score divided by the item's words, 1 for a
-    copy; from ``threshold`` on it counts. Case and ASCII punctuation don't matter. ``spread``
+    copy; from ``threshold`` on it counts. Unrelated texts rarely reach 0.25, copies with every
+    fifth word changed stay above 0.4. Case and ASCII punctuation don't matter. ``spread``
     is the number of neighbouring n-grams that share a seed. An item of fewer than ``n`` words is only
     found in a text that has just its words. Null and empty texts, null ids and
     items without words match nothing. Repeated rows give one result.
