@@ -13,8 +13,8 @@ else. Such strings are found exactly, without comparing all texts with all:
    group of repeats with all its occurrences. Where all of them follow the same
    byte, the repeat goes on to the left and the run of removed bytes began earlier.
 4. The pieces at the edge of a very common passage are all different and may be
-   any number. Their suffixes are not sorted in one place but spread by a
-   fingerprint of their first ``length`` bytes and counted.
+   any number. Their strings are not sorted in one place but counted by hashes, in
+   blocks that are cut smaller only where a passage begins or ends.
 """
 
 from __future__ import annotations
@@ -110,6 +110,54 @@ def _runs(marked: np.ndarray) -> list[dict]:
 RUNS = "array<struct<begin:int,end:int>>"
 
 
+def _count_blocks(crowd: DataFrame, length: int) -> DataFrame:
+    """``anchor``, ``key`` and ``runs`` of repeated strings in pieces of which many share an anchor.
+
+    Strings that begin side by side are counted in blocks, laid out from the anchor
+    so that equal strings lie in equal places. A block whose whole text stands elsewhere is
+    repeated; one in which even the bytes that all its strings share stand nowhere else is not.
+    Only the others are cut into smaller blocks, which leaves a few at the edges of passages.
+    """
+    def blocks_of(width: int):
+        def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                found = []
+                for i, (piece, spans) in enumerate(zip(batch["piece"], batch["spans"].to_pylist())):
+                    data = np.frombuffer(piece.as_buffer(), dtype=np.uint8)
+                    sums, factors = _sums(data)
+                    hashes = mix((sums[ANCHOR:] - sums[:-ANCHOR]) * factors[:len(data) - ANCHOR + 1]) & ~POSITION
+                    shift = int(hashes[:length - ANCHOR + 1].argmin()) % width
+                    n = len(data) - length + 1
+                    for span in spans or [{"begin": 0, "end": n}]:
+                        cuts = np.arange(span["begin"] + (shift - span["begin"]) % width, span["end"], width)
+                        cuts = np.unique(np.concatenate([[span["begin"]], cuts, [span["end"]]]))
+                        begin, end = cuts[:-1], cuts[1:]
+                        size = (end - begin).astype(np.uint64)
+                        whole = mix((sums[end + length - 1] - sums[begin]) * factors[begin] + size)
+                        last = begin - (begin - shift) % width + width - 1  # of the full block, also where the piece cuts it short
+                        core = mix((sums[last - width + 1 + length] - sums[last]) * factors[last] + STEPS[42])
+                        found.append((np.full(len(begin), i), begin, end, whole.view(np.int64), core.view(np.int64)))
+                owner, begin, end, whole, core = (np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, dtype=np.int64),) * 5
+                yield pa.RecordBatch.from_arrays(
+                    [*(batch[c].take(pa.array(owner)) for c in ("anchor", "key", "copies")), pa.array(begin.astype(np.int32)), pa.array(end.astype(np.int32)), pa.array(whole), pa.array(core)],
+                    names=["anchor", "key", "copies", "begin", "end", "whole", "core"])
+        return blocks
+
+    done, spans = None, None
+    for width in (16, 4, 1):
+        rows = crowd.withColumn("spans", F.lit(None).cast(RUNS)) if spans is None else crowd.join(spans, ["anchor", "key"])
+        counted = rows.mapInArrow(blocks_of(width), "anchor long, key long, copies long, begin int, end int, whole long, core long").checkpoint()
+        twice = {c: counted.groupBy(c).agg(F.sum("copies").alias("total")).where("total > 1").select(c) for c in ("whole", "core")}
+        repeated = counted.join(twice["whole"], "whole", "left_semi").select("anchor", "key", "begin", "end")
+        done = repeated if done is None else done.union(repeated)
+        edges = counted.join(twice["whole"], "whole", "left_anti").join(twice["core"], "core", "left_semi")
+        # Repeated blocks may hold strings of an edge, so one of each kind stays to compare with.
+        partners = (counted.join(twice["whole"], "whole", "left_semi").join(edges.select("core").distinct(), "core", "left_semi")
+                    .dropDuplicates(["whole"]))
+        spans = (edges.unionByName(partners).groupBy("anchor", "key").agg(F.collect_list(F.struct("begin", "end")).alias("spans")))
+    return done.groupBy("anchor", "key").agg(F.collect_list(F.struct("begin", "end")).alias("runs"))
+
+
 def find_repeats(texts: DataFrame, length: int) -> DataFrame:
     """``row``, ``begin`` and ``end`` of spans of strings that start elsewhere too, for ``texts`` (``row``, ``text``)."""
     spark = texts.sparkSession
@@ -157,22 +205,7 @@ def find_repeats(texts: DataFrame, length: int) -> DataFrame:
                    .withColumn("part", F.pmod(F.xxhash64("anchor"), F.lit(arrays)))
                    .groupBy("part").applyInArrow(compare, f"anchor long, key long, runs {RUNS}"))
 
-    def fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(0, len(batch), 500):
-                part = batch.slice(i, 500)
-                marks = [rolling(np.frombuffer(p.as_buffer(), dtype=np.uint8), length) for p in part["piece"]]
-                owner = pa.array(np.repeat(np.arange(len(part)), [len(m) for m in marks]))
-                yield pa.RecordBatch.from_arrays(
-                    [part["anchor"].take(owner), part["key"].take(owner), part["copies"].take(owner),
-                     pa.array(np.concatenate([np.arange(len(m)) for m in marks]).astype(np.int32)), pa.array(np.concatenate(marks).view(np.int64))],
-                    names=["anchor", "key", "copies", "at", "print"])
-
-    spread = (distinct.where(F.col("kinds") > CROWDED).select("anchor", "key", "copies", "piece")
-              .mapInArrow(fingerprints, "anchor long, key long, copies long, at int, print long"))
-    common = spread.groupBy("print").agg(F.sum("copies").alias("total")).where("total > 1").select("print")
-    spread_runs = (spread.where("copies = 1").join(common, "print").groupBy("anchor", "key")
-                   .agg(F.transform(F.collect_set("at"), lambda a: F.struct(a.alias("begin"), (a + 1).cast("int").alias("end"))).alias("runs")))
+    spread_runs = _count_blocks(distinct.where(F.col("kinds") > CROWDED).select("anchor", "key", "copies", "piece"), length)
 
     # Pieces that stand in the corpus more than once are repeated as a whole, whatever else is like them.
     several = kinds.where("copies > 1").select("anchor", "key")
