@@ -189,3 +189,21 @@ def test_produced_messages_round_trip(spark, sf01):
     assert got == Counter({k: 2 * v for k, v in want.items()})
     again = producer.produce_batch_messages(spark, sf01, batch_size=32, epochs=2, seed=7)
     assert sorted((r.epoch, r.batch_id, r.value) for r in again.collect()) == sorted((r.epoch, r.batch_id, r.value) for r in rows)
+
+
+def test_gray_and_texture_tables_follow_the_images(spark, sf01):
+    import numpy as np
+
+    from scanflow.functions.pixels import gray
+    from scanflow.plans import training
+
+    kept = {r.path: r for r in corpus.sample_images(spark, sf01).collect()}
+    grays = {r.path: r for r in corpus.load_gray_folder(spark, sf01).collect()}
+    assert grays.keys() == kept.keys()
+    for path, r in grays.items():
+        assert len(r.gray) == 1024 and r.label == kept[path].label
+        if (kept[path].src_height, kept[path].src_width) == (32, 32):
+            assert r.gray == gray(np.array(kept[path].pixels).reshape(32, 32, 3)).ravel().tolist()
+    textures = training.folder_lbp_features(spark, sf01).collect()
+    assert {r.path for r in textures} == set(kept)
+    assert all((len(r.lbp), len(r.glcm), len(r.gabor)) == (9, 24, 32) and abs(sum(r.lbp) - 1) < 1e-9 for r in textures)

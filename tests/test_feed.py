@@ -88,3 +88,27 @@ def test_made_up_messages(spark):
     bad = {(r.batch_no, r.record_key, r.reason) for r in msg.rejected(df).collect()}
     assert bad == {(1, "0", "wrong_length"), (1, "1", "pixel_out_of_range"), (1, "3", "bad_label"),
                    (3, None, "malformed")}
+
+
+def test_malformed_messages_and_records(spark):
+    # Made-up messages: each breaks one rule of the format.
+    def record(pixel="0", label="1"):
+        return "{" + ", ".join(f'"feature-{i}": {pixel if i == 5 else 0}' for i in range(3072)) + f', "label": {label}' + "}"
+
+    cases = {
+        '{"0": ' + record() + "}": None,
+        '{"0": ' + record(label="null") + "}": None,
+        '{"0": null}': "malformed",
+        '{"0": 5}': "malformed",
+        "[1]": "malformed",
+        '{"0": ' + record() + "} {}": "malformed",
+        '{"0": ' + record() + "} end": "malformed",
+        ('{"0": ' + record() + "}").replace('"', "'"): "malformed",
+        '{"0": ' + record(pixel='"7"') + "}": "pixel_out_of_range",
+        '{"0": ' + record(pixel="1.5") + "}": "pixel_out_of_range",
+        '{"0": ' + record(label='"3"') + "}": "bad_label",
+    }
+    rows = [(i, "p", i, None, value) for i, value in enumerate([*cases, "{}"])]
+    table = spark.createDataFrame(rows, "offset long, producer_id string, batch_no long, sent_at timestamp, value string")
+    got = {r.offset: r.reason for r in msg.checked_records(table).collect()}
+    assert got == dict(enumerate(cases.values()))
