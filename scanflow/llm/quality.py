@@ -54,10 +54,10 @@ def context_vectors(docs: DataFrame) -> np.ndarray:
                 seen += np.bincount(word, minlength=len(seen))
         some = np.flatnonzero(seen)
         for part in np.array_split(some, 8):
-            rows = pa.FixedSizeListArray.from_arrays(pa.array(sums.reshape(-1, SIZE)[part].ravel()), SIZE).cast(pa.list_(pa.float64()))
+            rows = pa.FixedSizeListArray.from_arrays(pa.array(sums.reshape(-1, SIZE)[part].ravel().astype(np.float32)), SIZE).cast(pa.list_(pa.float32()))
             yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(seen[part]), rows], names=["word", "seen", "vector"])
 
-    parts = docs.select("text").mapInArrow(add, "word long, seen long, vector array<double>")
+    parts = docs.select("text").mapInArrow(add, "word long, seen long, vector array<float>")
     total = parts.groupBy("word").agg(F.sum("seen").alias("seen"), F.array(*[F.sum(F.get("vector", F.lit(i))) for i in range(SIZE)]).alias("vector")).toPandas()
     out = np.zeros((1 << ROW_BITS, SIZE), dtype=np.float32)
     if len(total):
