@@ -366,20 +366,25 @@ def ingest_image_folder(
     return store.read_latest(spark, f"{out_dir}/images").select(*IMAGE_COLUMNS)
 
 
-def folder_quarantine_report(spark: SparkSession, data_dir: str, corpus_root: str = DEFAULT_CORPUS_ROOT) -> DataFrame:
-    """Samples the ingest rejects, with the reason, for curators to fix."""
-    cand = candidate_samples(spark, data_dir, corpus_root)
-    checked = cand.select(
+def rejected_samples(spark: SparkSession, data_dir: str, corpus_root: str = DEFAULT_CORPUS_ROOT) -> DataFrame:
+    """path, split, reason and length of every sample that the ingest rejects."""
+    checked = candidate_samples(spark, data_dir, corpus_root).select(
         "path",
+        "split",
         "length",
         "reason",
         F.when(F.col("reason").isNull(), images.probe(F.col("content")).getField("ok")).alias("ok"),
     )
     return checked.where(F.col("reason").isNotNull() | ~F.col("ok")).select(
-        "path", F.coalesce(F.col("reason"), F.lit(UNDECODABLE)).alias("reason"), "length"
+        "path", "split", F.coalesce(F.col("reason"), F.lit(UNDECODABLE)).alias("reason"), "length"
     )
 
 
+def folder_quarantine_report(spark: SparkSession, data_dir: str, corpus_root: str = DEFAULT_CORPUS_ROOT) -> DataFrame:
+    """Samples the ingest rejects, with the reason, for curators to fix."""
+    return rejected_samples(spark, data_dir, corpus_root).drop("split")
+
+
 def class_balance_report(spark: SparkSession, data_dir: str, corpus_root: str = DEFAULT_CORPUS_ROOT) -> DataFrame:
     """Usable samples per split and class, including classes whose folder is empty."""
     kept = kept_samples_shape(spark, data_dir, corpus_root)

@@ -127,7 +127,10 @@ def train_model(
     corpus_root: str = DEFAULT_CORPUS_ROOT,
     **params,
 ) -> tuple[str, DataFrame]:
-    """Fit on the train split, save a bundle and return (bundle path, training report)."""
+    """Fit on the train split, save a bundle and return (bundle path, training report).
+
+    Samples that could not be used go to the ``quarantine`` table beside the models.
+    """
     models_dir = models_dir or store.new_run_dir(spark, f"models-{model}")
     train, _, feats = train_and_test_rows(spark, data_dir, extractor, corpus_root)
     try:
@@ -138,6 +141,8 @@ def train_model(
             kmap = pipe.stages[2]
             manifest.update(kernel=kmap.getOrDefault(kmap.kernel), gamma=kmap.gamma_)
         path = md.save_bundle(spark, pipe, models_dir, _class_table(spark, data_dir, corpus_root), manifest)
+        rejects = corpus.rejected_samples(spark, data_dir, corpus_root).where(F.col("split") == "train")
+        store.write_version(rejects, f"{models_dir}/quarantine")
     finally:
         feats.unpersist()
     return path, spark.createDataFrame(report, training_report_schema())
