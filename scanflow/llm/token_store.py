@@ -30,7 +30,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from scanflow.llm.words import slices
+from scanflow.llm.words import give_back_memory, slices
 
 SHARD_SCHEMA = ("shard int, dictionary_sha256 string, doc_ids array<long>, n_tokens array<long>, "
                 "offsets array<long>, frames binary")
@@ -169,6 +169,7 @@ def write_token_store(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(shard, pa.int32()), keys, pa.array(map(len, ids), pa.int64()), pa.array(map(packer.compress, ids), pa.binary())],
                     names=["shard", "doc_id", "n", "frame"])
+        give_back_memory()
 
     def pack(pdf: pd.DataFrame) -> dict:
         offsets = np.concatenate([[0], np.cumsum(pdf["frame"].map(len))])

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scanflow.llm.bloom import join_few
-from scanflow.llm.words import LETTERS, mix, slices, text_bytes
+from scanflow.llm.words import LETTERS, give_back_memory, mix, slices, text_bytes
 
 LENGTH = 6  # bytes in an expression
 SLOT_BITS = 22
@@ -65,6 +65,8 @@ def _count(docs: DataFrame) -> DataFrame:
         for part in np.array_split(some, len(some) // 100_000 + 1):
             yield pa.RecordBatch.from_arrays([pa.array(part, pa.int32()), *(pa.array(x[part].astype(np.int64)) for x in seen)],
                                              names=["slot", "ordinary", "toxic", "texts"])
+        del seen
+        give_back_memory()
 
     schema = "slot int, ordinary long, toxic long, texts long"
     return docs.mapInArrow(count, schema).groupBy("slot").agg(*[F.sum(c).alias(c) for c in ("ordinary", "toxic", "texts")])

@@ -6,6 +6,7 @@ however many rows a batch has.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,6 +30,14 @@ def slices(texts: pa.Array, max_bytes: int = 2_000_000) -> Iterator[tuple[int, i
     yield from ((int(a), int(b - a)) for a, b in zip(begins[:-1], begins[1:]) if b > a)
 
 
+def give_back_memory() -> None:
+    """Return freed memory to the system. Python workers live on between tasks, and the next ones need the room."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts in a row, and where each begins and the last ends. Null is empty."""
     texts = pc.fill_null(texts, "").cast(pa.large_string())
