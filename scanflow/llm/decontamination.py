@@ -1,9 +1,8 @@
 """Finding benchmark items in training documents, edited copies included.
 
-Word n-grams of the benchmark are looked up in all documents. Of each few
-neighbouring n-grams of an item only the one that is rarest in the corpus is a seed, so stock
-phrases bring few candidates while every stretch of an item keeps a seed. Where
-a seed occurs, the words around it are aligned with the item (Smith-Waterman): a
+Word n-grams of the benchmark are looked up in all documents. Each is a seed, as an
+edit may leave any of them as the only one intact. Where a seed occurs and the words
+around it include enough of the item's, they are aligned with the item (Smith-Waterman): a
 paraphrased or edited copy still scores high, a shared phrase does not.
 """
 
@@ -13,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scanflow.llm import bloom
@@ -55,14 +54,14 @@ def _grams(rows: DataFrame, key: str, n: int, known: np.ndarray | None = None) -
     return rows.select(F.col(key).cast("long"), "text").mapInArrow(find, f"{key} long, gram long, at long")
 
 
-def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, n: int = 3, spread: int = 2, threshold: float = 0.4) -> DataFrame:
+def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, n: int = 3, threshold: float = 0.4) -> DataFrame:
     """``doc_id``, ``item_id``, ``similarity`` and ``end_word`` for every document that holds a benchmark item.
 
     ``similarity`` is the best alignment's score divided by the item's words, 1 for a
     copy; from ``threshold`` on it counts. Unrelated texts rarely reach 0.25, copies with every
-    fifth word changed stay above 0.4. Case and ASCII punctuation don't matter. ``spread``
-    is the number of neighbouring n-grams that share a seed. An item of fewer than ``n`` words is only
-    found in a text that has just its words. Null and empty texts, null ids and
+    fourth word changed stay above 0.4. Case and ASCII punctuation don't matter. A copy
+    is only found if ``n`` words of the item still follow each other in it, and an item of fewer
+    words only in a text that has just its words. Null and empty texts, null ids and
     items without words match nothing. Repeated rows give one result.
     """
     items = benchmark.where("item_id IS NOT NULL").select(F.col("item_id").cast("long"), F.lower("text").alias("text"))
@@ -70,10 +69,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, n: int = 3, spre
     known = bloom.build(places.select("gram").distinct())
     docs = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), F.lower("text").alias("text"))
     hits = _grams(docs, "doc_id", n, known).join(places.select("gram").distinct(), "gram", "left_semi").checkpoint()
-    rarest = Window.partitionBy("item_id", F.floor(F.col("at") / spread)).orderBy(F.coalesce("count", F.lit(0)), "at")
-    seeds = (places.join(hits.groupBy("gram").count(), "gram", "left")
-             .withColumn("rank", F.row_number().over(rarest)).where("rank = 1")
-             .select("gram", "item_id", F.col("at").alias("item_at")))
+    seeds = places.withColumnRenamed("at", "item_at")
     candidates = (hits.join(seeds, "gram")
                   .select("doc_id", "item_id", F.floor((F.col("at") - F.col("item_at")) / PLACE).cast("long").alias("place")).distinct()
                   .groupBy("doc_id", "item_id").agg(F.collect_list("place").alias("places"))
@@ -88,7 +84,10 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, n: int = 3, spre
                 best = (0, 0)
                 for place in batch["places"][i].as_py():
                     begin = max(0, place * PLACE - len(item) // 2)
-                    score, end = local_alignment(item, words[begin:(place + 1) * PLACE + len(item) + len(item) // 2])
+                    near = words[begin:(place + 1) * PLACE + len(item) + len(item) // 2]
+                    if np.isin(item, near).sum() / len(item) < threshold:
+                        continue  # the score can't exceed the number of the item's words that are there
+                    score, end = local_alignment(item, near)
                     best = max(best, (score, begin + end))
                 found.append((best[0] / max(1, len(item)), best[1]))
             yield pa.RecordBatch.from_arrays(
