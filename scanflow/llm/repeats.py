@@ -7,11 +7,10 @@ else. Such strings are found exactly, without comparing all texts with all:
    smallest hash. Neighbouring strings mostly share theirs, so a text falls into
    pieces, one for each anchor, and equal strings lie in pieces of equal anchors.
 2. Pieces that stand in the corpus more than once as a whole are repeated as a whole.
-3. Different pieces with the same anchor are compared through a suffix array: the
-   suffixes that begin in them are sorted, neighbours are compared, and a scan gives
-   the intervals whose suffixes share ``length`` bytes or more. An interval is a
-   group of repeats with all its occurrences. Where all of them follow the same
-   byte, the repeat goes on to the left and the run of removed bytes began earlier.
+3. Different pieces with the same anchor are compared by sorting: the strings of
+   ``length`` bytes that begin in them are sorted, and those equal to a neighbour are
+   repeated. Longer repeats are not put together; their strings overlap, so the spans
+   to cut do as well.
 4. The pieces at the edge of a very common passage are all different and may be
    any number. Their strings are not sorted in one place but counted by hashes, in
    blocks that are cut smaller only where a passage begins or ends.
