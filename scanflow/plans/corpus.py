@@ -94,26 +94,21 @@ def class_dictionary_of(entries: DataFrame, root: str = DEFAULT_CORPUS_ROOT) ->
     )
 
 
-def candidate_samples(
-    spark: SparkSession, data_dir: str, root: str = DEFAULT_CORPUS_ROOT, with_content: bool = True
-) -> DataFrame:
-    """Every sample file with its split, class, label and folder-quarantine reason.
+def labelled_samples(files: DataFrame, entries: DataFrame, root: str = DEFAULT_CORPUS_ROOT) -> DataFrame:
+    """The sample files of a table with ``path``, with split, class_name, label, n_classes and reason added.
 
     label and n_classes are null, and reason is ``not_a_class``, when the parent
     folder is not a class folder of the split.
     """
-    cols = ["path", "length"] + (["content"] if with_content else [])
-    scan = read_table(spark, data_dir, IMAGE_FILES).select(*cols)
-    files = file_layout(spread(scan) if with_content else scan, root)
-    samples = files.where(F.col("below_class") & F.col("is_image_name"))
-    classes = class_dictionary_of(read_table(spark, data_dir, FOLDER_ENTRIES), root)
+    samples = file_layout(files, root).where(F.col("below_class") & F.col("is_image_name"))
+    classes = class_dictionary_of(entries, root)
     joined = samples.join(
         classes.select("dir_path", "label", "n_classes"),
         samples["parent_path"] == classes["dir_path"],
         "left",
     )
     return joined.select(
-        *cols,
+        *files.columns,
         "split",
         "class_name",
         "label",
@@ -122,6 +117,15 @@ def candidate_samples(
     )
 
 
+def candidate_samples(
+    spark: SparkSession, data_dir: str, root: str = DEFAULT_CORPUS_ROOT, with_content: bool = True
+) -> DataFrame:
+    """Every sample file with its split, class, label and folder-quarantine reason."""
+    cols = ["path", "length"] + (["content"] if with_content else [])
+    scan = read_table(spark, data_dir, IMAGE_FILES).select(*cols)
+    return labelled_samples(spread(scan) if with_content else scan, read_table(spark, data_dir, FOLDER_ENTRIES), root)
+
+
 def kept_samples_shape(spark: SparkSession, data_dir: str, root: str = DEFAULT_CORPUS_ROOT) -> DataFrame:
     """Samples that ingest keeps, with their stored shape (decoded, pixels not returned)."""
     cand = candidate_samples(spark, data_dir, root).where(F.col("reason").isNull())

@@ -105,3 +105,22 @@ def decode_resized(content: Column, size: int = 32, interpolation: str = "biline
         return _decode_series(c, size, interpolation, True, gray)
 
     return _decode_sized(content)
+
+
+def resize_decoded(image: Column, size: int = 32, interpolation: str = "bilinear") -> Column:
+    """Pixels (RGB, HWC) of an image that Spark's image source decoded, resized to ``size`` x ``size``."""
+    if interpolation not in px.RESIZERS:
+        raise ValueError(f"interpolation must be one of {sorted(px.RESIZERS)}")
+    if size <= 0:
+        raise ValueError("size must be positive")
+
+    @F.pandas_udf(ArrayType(IntegerType()))
+    def _resized(images: pd.DataFrame) -> pd.Series:
+        out = []
+        for data, height, width, channels in zip(images["data"], images["height"], images["width"], images["nChannels"]):
+            stored = np.frombuffer(data, dtype=np.uint8).reshape(height, width, channels)
+            rgb = stored[:, :, [0, 0, 0]] if channels == 1 else stored[:, :, 2::-1]  # stored as gray or BGR(A)
+            out.append(px.RESIZERS[interpolation](rgb, size, size).reshape(-1).astype(np.int32))
+        return pd.Series(out, dtype=object)
+
+    return _resized(image)
