@@ -4,14 +4,15 @@
   feature vector, by extractor name (``hog``, ``lbp``, ``lbp10``, ``glcm``,
   ``gabor``, ``sift``). Saved models keep the name and image size, so a loaded
   model brings its own extractor.
+* :class:`FunctionFeaturizer` - the same with a function of the user's own, which
+  is stored with the model.
 * Random forest - Spark ML's ``RandomForestClassifier`` (Gini, bootstrap, sqrt
   of the feature count per split).
-* Kernel SVM - Spark ML has only a linear, binary ``LinearSVC``. A Nystrom map
-  (:class:`KernelFeatureMap`) turns the chosen kernel (linear, RBF, polynomial
-  or sigmoid) into explicit features; ``OneVsRest(LinearSVC)`` then acts as a
-  multiclass kernel SVM. ``regParam = 1 / (C * n)`` matches the soft-margin
-  objective ``C * sum(hinge) + |w|^2 / 2``. Labels are compacted to 0..K-1 for
-  the fit (:class:`LabelIndexer`) and mapped back after prediction.
+* Kernel SVM - a Nystrom map (:class:`KernelFeatureMap`) turns the chosen kernel
+  (linear, RBF, polynomial or sigmoid) into explicit features, on which
+  :class:`~scanflow.operators.linear_svm.LinearSVM` parts each class from the rest.
+  Labels are compacted to 0..K-1 for the fit (:class:`LabelIndexer`) and mapped
+  back after prediction.
 
 A fitted model is written as a *bundle*: the ``PipelineModel``, the class
 dictionary and a manifest, in a new folder whose ``_COMPLETE`` marker is
@@ -21,12 +22,14 @@ written last, so readers never load a half-written model.
 from __future__ import annotations
 
 import json
+import sys
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel, keyword_only
+from pyspark import StorageLevel, cloudpickle, keyword_only
 from pyspark.ml import Estimator, Model, Pipeline, PipelineModel, Transformer
-from pyspark.ml.classification import LinearSVC, OneVsRest, RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCol, HasOutputCol, HasSeed
@@ -40,11 +43,13 @@ from pyspark.ml.util import (
     MLWritable,
     MLWriter,
 )
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 from scanflow.operators import features as ft
+from scanflow.operators.linear_svm import LinearSVM
+from scanflow.operators.stages import StoresRows
 from scanflow.sources import store
 
 KERNELS = ("linear", "rbf", "poly", "sigmoid")
@@ -69,12 +74,74 @@ class ImageFeaturizer(Transformer, HasInputCol, HasOutputCol, DefaultParamsReada
         self._setDefault(inputCol="pixels", outputCol="features", extractor="hog", imageHeight=32, imageWidth=32)
         self._set(**self._input_kwargs)
 
-    def _transform(self, dataset: DataFrame) -> DataFrame:
+    def features(self, pixels: Column) -> Column:
+        """The feature values as ``array<double>``."""
         name = self.getOrDefault(self.extractor)
-        arr = ft.extract(
-            F.col(self.getInputCol()), name, self.getOrDefault(self.imageHeight), self.getOrDefault(self.imageWidth)
-        )
-        return dataset.withColumn(self.getOutputCol(), array_to_vector(arr))
+        return ft.extract(pixels, name, self.getOrDefault(self.imageHeight), self.getOrDefault(self.imageWidth))
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return dataset.withColumn(self.getOutputCol(), array_to_vector(self.features(F.col(self.getInputCol()))))
+
+
+def pickled_function(function: Callable) -> bytes:
+    """A function as bytes that load without the module it was written in.
+
+    Installed packages that it uses are still imported where it runs.
+    """
+    module = sys.modules.get(function.__module__ or "")
+    place = getattr(module, "__file__", None)
+    own = place and "site-packages" not in place and module.__name__.partition(".")[0] not in sys.stdlib_module_names
+    known = module is not None and module.__name__ in cloudpickle.list_registry_pickle_by_value()
+    if not own or known:
+        return cloudpickle.dumps(function)
+    cloudpickle.register_pickle_by_value(module)
+    try:
+        return cloudpickle.dumps(function)
+    finally:
+        cloudpickle.unregister_pickle_by_value(module)
+
+
+class FunctionFeaturizer(Transformer, HasInputCol, HasOutputCol, StoresRows):
+    """Pixels to the values that a user's function gives for one RGB image (``uint8`` array of height, width, 3).
+
+    It must always give the same number of values. Saving stores the function itself, so loading
+    such a model runs code that came with it: load models from trusted folders only.
+    """
+
+    imageHeight = Param(Params._dummy(), "imageHeight", "image height", TypeConverters.toInt)
+    imageWidth = Param(Params._dummy(), "imageWidth", "image width", TypeConverters.toInt)
+
+    def __init__(self, function: Callable | bytes = b"", imageHeight: int = 32, imageWidth: int = 32):
+        super().__init__()
+        self._setDefault(inputCol="pixels", outputCol="features", imageHeight=imageHeight, imageWidth=imageWidth)
+        self.pickled = function if isinstance(function, bytes) else pickled_function(function)
+
+    def features(self, pixels: Column) -> Column:
+        """The feature values as ``array<double>``."""
+        pickled, shape = self.pickled, (self.getOrDefault(self.imageHeight), self.getOrDefault(self.imageWidth), 3)
+
+        @F.pandas_udf(ArrayType(DoubleType()))
+        def _features(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+            function = cloudpickle.loads(pickled)
+            for batch in batches:
+                yield pd.Series([None if x is None else np.asarray(function(np.asarray(x, dtype=np.uint8).reshape(shape)), dtype=np.float64).ravel()
+                                 for x in batch], dtype=object)
+
+        return _features(pixels)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return dataset.withColumn(self.getOutputCol(), array_to_vector(self.features(F.col(self.getInputCol()))))
+
+    def stored_rows(self) -> tuple[list[tuple], str]:
+        return [(bytearray(self.pickled),)], "function binary"
+
+    def restore(self, rows: list) -> None:
+        self.pickled = bytes(rows[0]["function"])
+
+
+def image_featurizer(extractor: str | Callable) -> ImageFeaturizer | FunctionFeaturizer:
+    """The stage for a built-in extractor's name or for a function of one image."""
+    return FunctionFeaturizer(extractor) if callable(extractor) else ImageFeaturizer(extractor=extractor)
 
 
 # --------------------------------------------------------------------------
@@ -349,17 +416,8 @@ def fit_classifier(
     indexer = LabelIndexer(inputCol="label", outputCol="label_index").fit(data)
     indexed = indexer.transform(data)
     kmap = KernelFeatureMap(inputCol="features", outputCol="mapped", kernel=kernel, degree=degree, idCol=id_col, seed=seed).fit(indexed)
-    # The solver passes over the mapped rows many times; map them once.
-    n = indexed.count()
-    mapped = kmap.transform(indexed).select("label_index", "mapped").persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        svc = LinearSVC(regParam=1.0 / (c * max(n, 1)), standardization=False, maxIter=max_iter, fitIntercept=True)
-        k = len(indexer.getOrDefault(indexer.labels))
-        ovr = OneVsRest(classifier=svc, featuresCol="mapped", labelCol="label_index", predictionCol="prediction_index",
-                        parallelism=max(1, k)).fit(mapped)
-    finally:
-        mapped.unpersist()
-    return [indexer, kmap, ovr, _IndexToPrediction(labels=indexer.getOrDefault(indexer.labels))]
+    svm = LinearSVM(featuresCol="mapped", labelCol="label_index", c=c, maxIter=max_iter).fit(kmap.transform(indexed))
+    return [indexer, kmap, svm, _IndexToPrediction(labels=indexer.getOrDefault(indexer.labels))]
 
 
 class _PredictionToInt(Transformer, DefaultParamsReadable, DefaultParamsWritable):

@@ -12,6 +12,9 @@ the fitted stages are assembled behind the featurizer into one
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import numpy as np
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
@@ -33,12 +36,12 @@ SVM_DEFAULTS = dict(kernel="rbf", degree=3, c=1.0, seed=42)
 
 
 def folder_features(
-    spark: SparkSession, data_dir: str, extractor: str = "hog", corpus_root: str = DEFAULT_CORPUS_ROOT
+    spark: SparkSession, data_dir: str, extractor: str | Callable = "hog", corpus_root: str = DEFAULT_CORPUS_ROOT
 ) -> DataFrame:
     """path, split, class_name, label and the extractor's ``features array<double>`` per clean image."""
     imgs = corpus.sample_images(spark, data_dir, corpus_root)
     return imgs.select(
-        "path", "split", "class_name", "label", ft.extract(F.col("pixels"), extractor).alias("features")
+        "path", "split", "class_name", "label", md.image_featurizer(extractor).features(F.col("pixels")).alias("features")
     )
 
 
@@ -60,8 +63,8 @@ def _with_vector(df: DataFrame) -> DataFrame:
 
 
 def train_and_test_rows(
-    spark: SparkSession, data_dir: str, extractor: str = "hog", corpus_root: str = DEFAULT_CORPUS_ROOT
-) -> tuple[DataFrame, DataFrame]:
+    spark: SparkSession, data_dir: str, extractor: str | Callable = "hog", corpus_root: str = DEFAULT_CORPUS_ROOT
+) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Featurized train rows and test rows relabelled with train-split numbers.
 
     Both are persisted (memory, then disk) because fits read them repeatedly;
@@ -81,7 +84,7 @@ def train_and_test_rows(
 
 
 def fit_pipeline(
-    train: DataFrame, model: str = "rf", extractor: str = "hog", id_col: str = "path", **params
+    train: DataFrame, model: str = "rf", extractor: str | Callable = "hog", id_col: str = "path", **params
 ) -> PipelineModel:
     """Fit the classifier on featurized rows and put the featurizer in front of it."""
     opts = dict(FOREST_DEFAULTS if model == "rf" else SVM_DEFAULTS)
@@ -90,8 +93,7 @@ def fit_pipeline(
         opts.pop("num_trees", None)
         opts.pop("max_depth", None)
     stages = md.fit_classifier(train, model, id_col=id_col, **opts)
-    featurizer = md.ImageFeaturizer(inputCol="pixels", outputCol="features", extractor=extractor)
-    return PipelineModel([featurizer, *stages])
+    return PipelineModel([md.image_featurizer(extractor), *stages])
 
 
 def predict_features(pipeline: PipelineModel, featurized: DataFrame) -> DataFrame:
@@ -122,7 +124,7 @@ def train_model(
     spark: SparkSession,
     data_dir: str,
     model: str = "rf",
-    extractor: str = "hog",
+    extractor: str | Callable = "hog",
     models_dir: str | None = None,
     corpus_root: str = DEFAULT_CORPUS_ROOT,
     **params,
@@ -136,7 +138,7 @@ def train_model(
     try:
         pipe = fit_pipeline(train, model, extractor, **params)
         report = training_report(predict_features(pipe, train)).collect()
-        manifest = {"model": model, "extractor": extractor, **{k: v for k, v in params.items()}}
+        manifest = {"model": model, "extractor": extractor if isinstance(extractor, str) else "function", **{k: v for k, v in params.items()}}
         if model == "svm":
             kmap = pipe.stages[2]
             manifest.update(kernel=kmap.getOrDefault(kmap.kernel), gamma=kmap.gamma_)
@@ -285,6 +287,33 @@ def model_save_load(spark: SparkSession, data_dir: str, model: str = "rf", model
     return spark.read.parquet(written)
 
 
+def test_images(spark: SparkSession, data_dir: str, corpus_root: str = DEFAULT_CORPUS_ROOT) -> DataFrame:
+    """path, label and pixels of the test split, with the train split's class numbers; classes that it lacks are left out."""
+    images = corpus.sample_images(spark, data_dir, corpus_root).where("split = 'test'").drop("label")
+    return images.join(_class_table(spark, data_dir, corpus_root), "class_name").select("path", "label", "pixels")
+
+
+def color_summary(image: np.ndarray) -> list[float]:
+    """The mean of each channel of an image, then the share of its pixels at 128 or more."""
+    return [*image.mean(axis=(0, 1)), *(image >= 128).mean(axis=(0, 1))]
+
+
+def custom_extractor_forest(
+    spark: SparkSession, data_dir: str, extractor: Callable = color_summary, models_dir: str | None = None, **params
+) -> DataFrame:
+    """Train the forest on a user's own features, save it, and score the test split with the model loaded again.
+
+    ``extractor`` takes one RGB image (``uint8`` array of 32, 32, 3) and gives a list of
+    numbers of fixed length. The saved model holds it. Training metrics go to ``training_report`` beside the model.
+    """
+    models_dir = models_dir or store.new_run_dir(spark, "models-custom")
+    path, report = train_model(spark, data_dir, "rf", extractor, models_dir, **params)
+    store.write_version(report, f"{models_dir}/training_report")
+    loaded, _, _ = md.load_bundle(spark, path)
+    scored = loaded.transform(test_images(spark, data_dir))
+    return scored.select("path", "label", vector_to_array("features").alias("features"), "prediction")
+
+
 def batch_score_images(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
     """Score every valid feed record, labelled or not, with the saved forest.
 
