@@ -189,24 +189,25 @@ def write_epoch(df: DataFrame, table_dir: str, epoch: int, partition_by: list[st
     return path
 
 
+def _complete_attempt(spark: SparkSession, epoch_dir: str) -> str | None:
+    """One complete attempt of an epoch (the first in name order)."""
+    for attempt in list_children(spark, epoch_dir):
+        path = f"{epoch_dir}/{attempt}"
+        if attempt.startswith("attempt=") and is_complete(spark, path):
+            return path
+    return None
+
+
 def complete_epochs(spark: SparkSession, table_dir: str) -> dict[int, str]:
-    """epoch -> path of one complete attempt (the first in name order)."""
-    out: dict[int, str] = {}
-    for name in list_children(spark, table_dir):
-        if not name.startswith("epoch="):
-            continue
-        epoch = int(name.split("=", 1)[1])
-        base = f"{table_dir.rstrip('/')}/{name}"
-        for attempt in list_children(spark, base):
-            path = f"{base}/{attempt}"
-            if attempt.startswith("attempt=") and is_complete(spark, path):
-                out[epoch] = path
-                break
-    return out
+    """epoch -> path of one complete attempt."""
+    base = table_dir.rstrip("/")
+    found = {int(name.split("=", 1)[1]): _complete_attempt(spark, f"{base}/{name}")
+             for name in list_children(spark, base) if name.startswith("epoch=")}
+    return {epoch: path for epoch, path in found.items() if path}
 
 
 def epoch_done(spark: SparkSession, table_dir: str, epoch: int) -> bool:
-    return int(epoch) in complete_epochs(spark, table_dir)
+    return _complete_attempt(spark, f"{table_dir.rstrip('/')}/epoch={int(epoch):012d}") is not None
 
 
 def read_epochs(

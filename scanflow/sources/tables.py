@@ -15,6 +15,7 @@ from scanflow.sources.store import is_folder
 IMAGE_FILES = "image_files"
 FOLDER_ENTRIES = "folder_entries"
 MESSAGES = "messages"
+LIVE_MESSAGES = "live_messages"
 PREDICTION_LOG = "prediction_log"
 EMBEDDINGS = "embeddings"
 
