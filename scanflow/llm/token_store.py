@@ -2,7 +2,8 @@
 
 A store is a folder with two tables. ``dictionary`` has one row: the shared
 zstandard dictionary, its SHA-256, the id width in bytes and the end id.
-``shards`` has one row for each run of documents in ascending ``doc_id`` order:
+``shards`` has one row for each run of documents in ascending ``doc_id`` order, numbered
+by ``shard`` and, where one grew too large for a row, ``part``:
 
 * ``frames``: the documents' frames, one after the other; each holds the ids of
   one document, little-endian, compressed on its own with the dictionary;
@@ -18,6 +19,7 @@ writes all tables, so a lost executor costs only its tasks.
 from __future__ import annotations
 
 import hashlib
+import os
 import sys
 import types
 import zlib
@@ -32,7 +34,7 @@ from pyspark.sql import functions as F
 
 from scanflow.llm.words import give_back_memory, slices
 
-SHARD_SCHEMA = ("shard int, dictionary_sha256 string, doc_ids array<long>, n_tokens array<long>, "
+SHARD_SCHEMA = ("shard int, part int, dictionary_sha256 string, doc_ids array<long>, n_tokens array<long>, "
                 "offsets array<long>, frames binary")
 #: White space on both sides of a space, where a text can't be cut before that space.
 WHITE = r"[\s\pZ\x0b\x1c-\x1f\x{85}]"
@@ -40,64 +42,64 @@ UNSAFE_SPACE = f"{WHITE} (?:{WHITE}|$)"
 
 
 class WordEncoder:
-    """Encodes texts word by word, remembering the ids of words seen before.
+    """Encodes texts word by word, remembering the ids of common words.
 
     A byte-level tokenizer never merges across the space in front of a word, so
     the ids of a text are those of its words with their leading space, in turn.
-    Texts where that could fail (white space in a row) are encoded whole.
+    Texts where that could fail (white space in a row, or a special token's text) are encoded whole.
     """
 
-    def __init__(self, tokenizer_json: str, dtype: str, max_words: int = 400_000):
+    def __init__(self, tokenizer_json: str, dtype: str, max_words: int = 300_000):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark gives a task one core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
         self.dtype, self.max_words = np.dtype(dtype), max_words
         self.known: dict[str, bytes] = {}
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
         self.begins = np.zeros(max(vocabulary.values()) + 1, dtype=bool)  # ids that begin with a space
         self.begins[[i for t, i in vocabulary.items() if t.startswith("\u0120")]] = True
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values() if t.content]
 
-    def _encode(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=self.dtype)
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, dtype=self.dtype) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, words: list[str]) -> None:
         """Add words to ``known``, a few thousand to each call where they can stand side by side."""
         plain = [w for w in words if len(w) > 1 and w[0] == " " and not w[1].isspace()]
-        for i in range(0, len(plain), 2000):
-            part = plain[i:i + 2000]
-            ids = self._encode("".join(part))
+        parts = [plain[i:i + 2000] for i in range(0, len(plain), 2000)]
+        for part, ids in zip(parts, self._encode(["".join(part) for part in parts])):
             starts = np.flatnonzero(self.begins[ids])
             if len(starts) == len(part):
                 held, at = ids.tobytes(), [*(starts * self.dtype.itemsize).tolist(), None]
                 self.known.update(zip(part, [held[a:b] for a, b in zip(at, at[1:])]))
-        self.known.update((w, self._encode(w).tobytes()) for w in words if w not in self.known)
+        rest = [w for w in words if w not in self.known]
+        self.known.update((w, ids.tobytes()) for w, ids in zip(rest, self._encode(rest)))
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text; null is an empty text."""
         texts = pc.fill_null(texts, "")
         whole = pc.or_(pc.match_substring(texts, "\0"), pc.match_substring_regex(texts, UNSAFE_SPACE))
+        for token in self.special:
+            whole = pc.or_(whole, pc.match_substring(texts, token))
         words = pc.split_pattern(pc.replace_substring(pc.if_else(whole, "", texts), " ", "\0 "), "\0")
         coded = words.flatten().dictionary_encode()
-        vocabulary = coded.dictionary.to_pylist()
-        if len(self.known) > self.max_words:  # common words are in every run of texts, so they stay
-            self.known = {w: self.known[w] for w in vocabulary if w in self.known}
+        vocabulary = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         pieces = list(map(self.known.get, vocabulary))
         new = [i for i, ids in enumerate(pieces) if ids is None]
+        met_again = {w: ids for w, ids in zip(vocabulary, pieces) if ids is not None} if len(self.known) + len(new) > self.max_words else None
         self._learn([vocabulary[i] for i in new])
         for i in new:
             pieces[i] = self.known[vocabulary[i]]
-        sizes = np.fromiter(map(len, pieces), dtype=np.int32, count=len(pieces)) // self.dtype.itemsize
-        ids = np.frombuffer(b"".join(pieces), dtype=self.dtype)
+        if met_again is not None:  # words met again are common ones; the others make room
+            self.known = met_again
         index = coded.indices.to_numpy()
-        n = sizes[index]
-        ends = np.cumsum(n)
-        source = np.repeat(((np.cumsum(sizes) - sizes)[index] - (ends - n)), n)
-        source += np.arange(len(source))
-        cuts = np.concatenate([[0], ends])[words.offsets.to_numpy() - words.offsets[0].as_py()]
-        found = np.split(ids[source], cuts[1:-1])
+        sizes = np.fromiter(map(len, pieces), dtype=np.int32, count=len(pieces))
+        ends = np.concatenate([[0], np.cumsum(sizes[index], dtype=np.int64)]) // self.dtype.itemsize
+        ids = np.frombuffer(b"".join(map(pieces.__getitem__, index.tolist())), dtype=self.dtype)
+        found = np.split(ids, ends[words.offsets.to_numpy() - words.offsets[0].as_py()][1:-1])
         for i in np.flatnonzero(whole.to_numpy(zero_copy_only=False)):
-            found[i] = self._encode(texts[i].as_py())
+            found[i] = self._encode([texts[i].as_py()])[0]
         return found
 
 
@@ -132,12 +134,12 @@ def train_dictionary(docs: DataFrame, tokenizer_json: str, dtype: str, sample_do
 
 
 def write_token_store(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = 2,
-                      docs_per_shard: int = 4096, level: int = 3) -> None:
+                      docs_per_shard: int = 4096, level: int = 3, row_bytes: int = 1 << 28) -> None:
     """Encode ``doc_id`` and ``text`` of every row and write the store to the new folder ``path``.
 
     A null text is an empty one and holds just the end id. Rows without a
     ``doc_id`` come first, and rows that share one stay beside each other, in no
-    fixed order. Other columns are left out.
+    fixed order. A special token's text in a document gives that token's id. Other columns are left out.
     """
     import zstandard
     from tokenizers import Tokenizer
@@ -171,31 +173,34 @@ def write_token_store(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
                     names=["shard", "doc_id", "n", "frame"])
         give_back_memory()
 
-    def pack(pdf: pd.DataFrame) -> dict:
+    def pack(pdf: pd.DataFrame, part: int) -> dict:
         offsets = np.concatenate([[0], np.cumsum(pdf["frame"].map(len))])
         keys = [None if pd.isna(k) else int(k) for k in pdf["doc_id"]]
-        return {"shard": int(pdf["shard"].iloc[0]), "dictionary_sha256": sha, "doc_ids": keys, "n_tokens": pdf["n"].tolist(),
+        return {"shard": int(pdf["shard"].iloc[0]), "part": part, "dictionary_sha256": sha, "doc_ids": keys, "n_tokens": pdf["n"].tolist(),
                 "offsets": offsets.tolist(), "frames": b"".join(pdf["frame"])}
 
     def shards(batches):
         held: list[pd.DataFrame] = []
+        part = size = 0
         for pdf in batches:
-            for _, rows in pdf.groupby("shard", sort=True):
-                if held and held[-1]["shard"].iloc[0] != rows["shard"].iloc[0]:
-                    yield pd.DataFrame([pack(pd.concat(held))])
-                    held = []
+            for shard, rows in pdf.groupby("shard", sort=True):
+                ended = held and held[-1]["shard"].iloc[0] != shard
+                if ended or size > row_bytes:
+                    yield pd.DataFrame([pack(pd.concat(held), part)])
+                    held, size, part = [], 0, 0 if ended else part + 1
                 held.append(rows)
+                size += int(rows["frame"].map(len).sum())
         if held:
-            yield pd.DataFrame([pack(pd.concat(held))])
+            yield pd.DataFrame([pack(pd.concat(held), part)])
 
     (docs.select(F.col("doc_id").cast("long"), "text")
      .mapInArrow(frames, "shard int, doc_id long, n long, frame binary")
      .repartition(parts, "shard").sortWithinPartitions("shard", "doc_id")
      .mapInPandas(shards, SHARD_SCHEMA)
      .write.option("compression", "none").parquet(f"{path}/shards"))
-    sizes = spark.read.parquet(f"{path}/shards").select("shard", F.aggregate("n_tokens", F.lit(0).cast("long"), lambda a, n: a + n).alias("n"))
-    before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    (sizes.select("shard", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
+    sizes = spark.read.parquet(f"{path}/shards").select("shard", "part", F.aggregate("n_tokens", F.lit(0).cast("long"), lambda a, n: a + n).alias("n"))
+    before = Window.orderBy("shard", "part").rowsBetween(Window.unboundedPreceding, -1)
+    (sizes.select("shard", "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
      .coalesce(1).write.parquet(f"{path}/starts"))
 
 
@@ -227,7 +232,7 @@ def read_token_store(spark: SparkSession, path: str, with_ids: bool = True) -> D
                 out = {"doc_id": pd.array(row.doc_ids, dtype="Int64"), "start": row.start + np.cumsum(n) - n, "n_tokens": n, "ids_crc32": sums}
                 yield pd.DataFrame(out | ({"ids": ids} if with_ids else {}))
 
-    shards = spark.read.parquet(f"{path}/shards").join(spark.read.parquet(f"{path}/starts"), "shard")
+    shards = spark.read.parquet(f"{path}/shards").join(spark.read.parquet(f"{path}/starts"), ["shard", "part"])
     return shards.mapInPandas(documents, schema)
 
 
