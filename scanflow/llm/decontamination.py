@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scanflow.llm import bloom
-from scanflow.llm.words import LETTERS, ngrams, slices, word_hashes
+from scanflow.llm.words import LETTERS, give_back_memory, ngrams, slices, word_hashes
 
 PLACE = 32  # seeds whose alignments begin within so many words are looked at together
 
@@ -50,6 +50,7 @@ def _grams(rows: DataFrame, key: str, n: int, known: np.ndarray | None = None) -
                 yield pa.RecordBatch.from_arrays(
                     [batch[key].slice(begin, length).take(pa.array(text)), pa.array(gram.view(np.int64)), pa.array(at - offsets[text])],
                     names=[key, "gram", "at"])
+        give_back_memory()
 
     return rows.select(F.col(key).cast("long"), "text").mapInArrow(find, f"{key} long, gram long, at long")
 
@@ -93,6 +94,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, n: int = 3, thre
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], batch["item_id"], pa.array([x[0] for x in found], pa.float64()), pa.array([x[1] for x in found], pa.int64())],
                 names=["doc_id", "item_id", "similarity", "end_word"])
+        give_back_memory()
 
     wanted = candidates.select("doc_id").distinct()
     return (bloom.join_few(docs, wanted, "doc_id").join(candidates, "doc_id")

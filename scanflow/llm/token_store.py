@@ -19,11 +19,13 @@ writes all tables, so a lost executor costs only its tasks.
 from __future__ import annotations
 
 import hashlib
+import marshal
 import os
 import sys
 import types
 import zlib
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pandas as pd
@@ -103,13 +105,22 @@ class WordEncoder:
         return found
 
 
-def word_encoder(tokenizer_json: str, dtype: str) -> WordEncoder:
-    """This Python process's encoder: later tasks on the same worker find the words that earlier ones learned."""
+@contextmanager
+def word_encoder(tokenizer_json: str, dtype: str) -> Iterator[WordEncoder]:
+    """An encoder that knows the words which earlier tasks of this Python process learned.
+
+    Between tasks they are kept packed, in about a tenth of the memory.
+    """
     kept = sys.modules.setdefault("_kept_word_encoders", types.ModuleType("_kept_word_encoders")).__dict__
     key = hashlib.sha256(f"{dtype}{tokenizer_json}".encode()).hexdigest()
-    if key not in kept:
-        kept[key] = WordEncoder(tokenizer_json, dtype)
-    return kept[key]
+    encoder, packed = kept.pop(key, None) or (WordEncoder(tokenizer_json, dtype), marshal.dumps({}))
+    encoder.known = marshal.loads(packed)
+    try:
+        yield encoder
+    finally:
+        kept[key] = encoder, marshal.dumps(encoder.known)
+        encoder.known = {}
+        give_back_memory()
 
 
 def train_dictionary(docs: DataFrame, tokenizer_json: str, dtype: str, sample_docs: int = 1000,
@@ -125,8 +136,8 @@ def train_dictionary(docs: DataFrame, tokenizer_json: str, dtype: str, sample_do
     chosen = docs.select("doc_id").where("doc_id IS NOT NULL").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_docs)
     ids = [r[0] for r in chosen.collect()]
     rows = docs.where(F.col("doc_id").isin(ids)).select(F.substring("text", 1, sample_bytes).alias("t")).limit(sample_docs).collect() if ids else []
-    encoder = word_encoder(tokenizer_json, dtype)
-    samples = [b.tobytes()[:sample_bytes] for b in encoder.encode(pa.array([r[0] for r in rows], pa.string())) if len(b)]
+    with word_encoder(tokenizer_json, dtype) as encoder:
+        samples = [b.tobytes()[:sample_bytes] for b in encoder.encode(pa.array([r[0] for r in rows], pa.string())) if len(b)]
     try:
         return zstandard.train_dictionary(min(size, sum(map(len, samples)) // 8), samples).as_bytes()
     except (zstandard.ZstdError, ValueError):
@@ -161,17 +172,16 @@ def write_token_store(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     end = np.array([end_id], dtype=dtype)
 
     def frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_encoder(tokenizer_json, dtype)
         packer = zstandard.ZstdCompressor(level=level, dict_data=zstandard.ZstdCompressionDict(dictionary) if dictionary else None)
-        for batch in batches:
-            for begin, length in slices(batch["text"], 8_000_000):
-                keys = batch["doc_id"].slice(begin, length)
-                ids = [np.append(x, end) for x in encoder.encode(batch["text"].slice(begin, length))]
-                shard = np.searchsorted(cuts, pc.fill_null(keys, -(1 << 63)).to_numpy(), side="left")
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(shard, pa.int32()), keys, pa.array(map(len, ids), pa.int64()), pa.array(map(packer.compress, ids), pa.binary())],
-                    names=["shard", "doc_id", "n", "frame"])
-        give_back_memory()
+        with word_encoder(tokenizer_json, dtype) as encoder:
+            for batch in batches:
+                for begin, length in slices(batch["text"], 8_000_000):
+                    keys = batch["doc_id"].slice(begin, length)
+                    ids = [np.append(x, end) for x in encoder.encode(batch["text"].slice(begin, length))]
+                    shard = np.searchsorted(cuts, pc.fill_null(keys, -(1 << 63)).to_numpy(), side="left")
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(shard, pa.int32()), keys, pa.array(map(len, ids), pa.int64()), pa.array(map(packer.compress, ids), pa.binary())],
+                        names=["shard", "doc_id", "n", "frame"])
 
     def pack(pdf: pd.DataFrame, part: int) -> dict:
         offsets = np.concatenate([[0], np.cumsum(pdf["frame"].map(len))])
