@@ -62,8 +62,8 @@ def candidate_places(hits: DataFrame, places: DataFrame, common_from: float, n:
 
     ``hits`` has the n-grams (``doc_id``, ``gram``, ``at``) that documents share with items, ``places`` those of
     the items (``item_id``, ``gram``, ``at``). N-grams with more than ``common_from`` hits are common.
-    They count in items so short that one n-gram makes a copy. In longer ones they need a second
-    common n-gram within ``REACH`` words, which in items long enough to hold both doesn't overlap the first.
+    They count in items so short that one n-gram makes a copy. In longer ones the document's next
+    common n-gram must be the item's too, within ``REACH`` words; in items long enough to hold both apart, they don't overlap.
     """
     common = hits.groupBy("gram").count().where(F.col("count") > common_from).select("gram", F.lit(True).alias("common"))
     hits = hits.join(common, "gram", "left").select("doc_id", "gram", "at", F.coalesce("common", F.lit(False)).alias("common"))
@@ -71,8 +71,9 @@ def candidate_places(hits: DataFrame, places: DataFrame, common_from: float, n:
     seeds = places.select("item_id", "gram", F.col("at").alias("item_at")).join(sizes, "item_id")
     single = hits.join(seeds, "gram").where(~F.col("common") | (F.col("n_words") * threshold <= n))
 
-    after = Window.partitionBy("doc_id").orderBy("at").rangeBetween(1, REACH)
-    both = (hits.where("common").withColumn("following", F.collect_set("gram").over(after))
+    order = Window.partitionBy("doc_id").orderBy("at")
+    following = [F.first("gram").over(order.rangeBetween(begin, REACH)) for begin in (1, n)]
+    both = (hits.where("common").select("doc_id", "at", "gram", F.array_distinct(F.array_compact(F.array(*following))).alias("following"))
             .select("doc_id", "at", "gram", F.explode("following").alias("next_gram")))
     second = places.select("item_id", F.col("gram").alias("next_gram"), F.col("at").alias("next_at"))
     apart = F.when(F.col("n_words") * threshold <= 2 * n, 1).otherwise(n)
@@ -92,7 +93,7 @@ def find_benchmark_items(
     copy; from ``threshold`` on it counts. Unrelated texts rarely reach 0.25, copies with every
     fourth word changed stay above 0.4. Case and ASCII punctuation don't matter. A copy
     is only found if ``n`` words of the item still follow each other in it, and an item of fewer
-    words only in a text that has just its words. If more than ten documents and a share of ``common_share``
+    words only in a text that has just its words. If more than one document and a share of ``common_share``
     hold these ``n`` words, two such runs must be left near each other. Null and empty texts, null ids and
     items without words match nothing. Repeated rows give one result.
     """
@@ -101,7 +102,7 @@ def find_benchmark_items(
     known = bloom.build(places.select("gram").distinct())
     docs = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), F.lower("text").alias("text"))
     hits = _grams(docs, "doc_id", n, known).join(places.select("gram").distinct(), "gram", "left_semi").distinct().checkpoint()
-    candidates = (candidate_places(hits, places, 10 + common_share * docs.count(), n, threshold)
+    candidates = (candidate_places(hits, places, 1 + common_share * docs.count(), n, threshold)
                   .groupBy("doc_id", "item_id").agg(F.collect_list("place").alias("places"))
                   .join(items.dropDuplicates(["item_id"]).withColumnRenamed("text", "item"), "item_id")
                   .groupBy("doc_id").agg(F.collect_list(F.struct("item_id", "item", "places")).alias("items")).checkpoint())
