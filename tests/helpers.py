@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import math
 
+from pyspark.sql import functions as F
+
 
 def _norm(v):
     if hasattr(v, "item") and not isinstance(v, (list, tuple, str, bytes)):
@@ -45,3 +47,12 @@ def assert_same_rows(spark_df, want_rows, columns, key, tol=1e-9):
     assert len(got) == len(want), (len(got), len(want))
     for g, w in zip(got, want):
         assert all(_close(a, b, tol) for a, b in zip(g, w)), (g, w)
+
+
+def answer_sizes(monkeypatch, make_column, batch):
+    """In what parts the Python function behind a column answers for one Arrow batch."""
+    functions = []
+    with monkeypatch.context() as patch:
+        patch.setattr(F, "pandas_udf", lambda kind: lambda f: functions.append(f) or (lambda column: column))
+        make_column(F.col("x"))
+    return [len(part) for part in functions[0](iter([batch]))]

@@ -5,14 +5,15 @@ from __future__ import annotations
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
 from scanflow.functions import pixels as px
 from scanflow.plans import corpus
-from scanflow.sources import png
+from scanflow.sources import images, png
 from tests.conftest import duck
-from tests.helpers import assert_same_rows
+from tests.helpers import answer_sizes, assert_same_rows
 
 ROOT = corpus.DEFAULT_CORPUS_ROOT + "/"
 
@@ -207,3 +208,11 @@ def test_gray_and_texture_tables_follow_the_images(spark, sf01):
     textures = training.folder_lbp_features(spark, sf01).collect()
     assert {r.path for r in textures} == set(kept)
     assert all((len(r.lbp), len(r.glcm), len(r.gabor)) == (9, 24, 32) and abs(sum(r.lbp) - 1) < 1e-9 for r in textures)
+
+
+def test_decoding_holds_few_images_at_a_time(spark, monkeypatch):
+    files = pd.Series([png.encode(np.zeros((4, 4, 3)))] * 600)
+    assert [len(part) for part in images._decode_native.func(iter([files]))] == [256, 256, 88]
+    assert answer_sizes(monkeypatch, images.decode_resized, files) == [256, 256, 88]
+    decoded = pd.DataFrame({"data": [bytes(48)] * 600, "height": 4, "width": 4, "nChannels": 3})
+    assert answer_sizes(monkeypatch, images.resize_decoded, decoded) == [256, 256, 88]
