@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from scanflow.operators import features as ft
+from tests.helpers import answer_sizes
 
 
 def flat(v, n=32):
@@ -135,3 +137,8 @@ def test_extract_column_handles_nulls(spark):
     out = {r.id: r.f for r in df.select("id", ft.extract(df.pixels, "hog").alias("f")).collect()}
     g = ft.gray(np.array(rows[0][1]).reshape(1, 32, 32, 3))
     assert np.allclose(out[1], ft.hog(g)[0]) and out[2] is None
+
+
+def test_features_come_in_small_parts(spark, monkeypatch):
+    pixels = pd.Series([np.zeros(3072, np.int32)] * 600)
+    assert answer_sizes(monkeypatch, ft.extract, pixels) == [256, 256, 88]
