@@ -11,6 +11,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from scanflow.llm import (
     components,
@@ -228,6 +229,17 @@ def test_near_duplicates_of_a_star(spark):
     assert len(near) > 390 and {got[i] for i in near} == {min(near)}
 
 
+def test_near_duplicates_far_from_every_centre(spark, monkeypatch):
+    # Made up for the test: 30 different texts with a near copy each, which all meet in one group.
+    def one_group(docs, n):
+        return docs.select("id", F.md5("text").alias("text_key"), F.array(F.lit(1).cast("long")).alias("bands"))
+
+    monkeypatch.setattr(near_duplicates, "_signed", one_group)
+    rows = [(2 * i + j, " ".join(f"t{i}w{k}" for k in range(60)) + f" copy{j}") for i in range(30) for j in (0, 1)]
+    got = near_duplicates.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in got} == {i: i - i % 2 for i, _ in rows}
+
+
 def test_near_duplicates_of_odd_rows(odd_docs, no_docs):
     got = near_duplicates.near_duplicate_classes(odd_docs).collect()
     assert sorted((r.doc_id, r.class_id) for r in got) == [(1, 1), (1, 1), (2, 2), (3, 2), (4, 4), (5, 5), (6, 6), (7, 7)]
