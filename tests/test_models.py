@@ -7,6 +7,7 @@ import subprocess
 import sys
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.ml.functions import array_to_vector
 
@@ -14,6 +15,7 @@ from scanflow.functions import metrics
 from scanflow.operators import models as md
 from scanflow.plans import corpus, training
 from scanflow.sources import store
+from tests.helpers import answer_sizes
 
 
 @pytest.fixture(scope="module")
@@ -112,3 +114,12 @@ def test_only_the_rbf_kernel_parts_rings(spark):
         return metrics.single_row_report(out).first().accuracy
 
     assert accuracy("rbf") == 1.0 and accuracy("linear") < 0.8
+
+
+def test_kernel_maps_and_own_features_come_in_small_parts(spark, monkeypatch):
+    kernel_map = md.KernelFeatureMapModel()
+    kernel_map.landmarks_, kernel_map.projection_ = np.eye(3), np.eye(3)
+    monkeypatch.setattr(md, "vector_to_array", lambda column: column)
+    assert answer_sizes(monkeypatch, kernel_map.mapped_array, pd.Series([np.ones(3)] * 600)) == [256, 256, 88]
+    own = md.FunctionFeaturizer(training.color_summary)
+    assert answer_sizes(monkeypatch, own.features, pd.Series([np.zeros(3072, np.int32)] * 600)) == [256, 256, 88]
