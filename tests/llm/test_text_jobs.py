@@ -240,6 +240,29 @@ def test_near_duplicates_far_from_every_centre(spark, monkeypatch):
     assert {r.doc_id: r.class_id for r in got} == {i: i - i % 2 for i, _ in rows}
 
 
+def test_near_duplicates_in_a_large_group_of_distant_copies(spark, monkeypatch):
+    # Made up for the test: one group of 200 copies too far from each other, of which every tenth has a near copy.
+    def one_group(docs, n):
+        return docs.select("id", F.md5("text").alias("text_key"), F.array(F.lit(1).cast("long")).alias("bands"))
+
+    def counted(docs, pairs, n, threshold):
+        compared.append(pairs.count())
+        return similar(docs, pairs, n, threshold)
+
+    compared, similar = [], near_duplicates._similar
+    monkeypatch.setattr(near_duplicates, "_signed", one_group)
+    monkeypatch.setattr(near_duplicates, "_similar", counted)
+    rng, rows = np.random.default_rng(6), []
+    for i in range(200):
+        words = [f"w{k}" for k in range(100)]
+        for at in (10, 40, 70):
+            words[at + rng.integers(20)] = f"edit{i}x{at}"
+        rows += [(2 * i, " ".join(words))] + [(2 * i + 1, " ".join(words) + " end")] * (i % 10 == 0)
+    got = near_duplicates.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in got} == {i: i - i % 2 for i, _ in rows}
+    assert sum(compared) < 10 * len(rows)
+
+
 def test_near_duplicates_of_odd_rows(odd_docs, no_docs):
     got = near_duplicates.near_duplicate_classes(odd_docs).collect()
     assert sorted((r.doc_id, r.class_id) for r in got) == [(1, 1), (1, 1), (2, 2), (3, 2), (4, 4), (5, 5), (6, 6), (7, 7)]
