@@ -116,6 +116,19 @@ def test_only_the_rbf_kernel_parts_rings(spark):
     assert accuracy("rbf") == 1.0 and accuracy("linear") < 0.8
 
 
+def test_forest_keeps_places_in_trees_between_levels(spark, monkeypatch):
+    values = np.random.default_rng(5).random((400, 4)).round(3)
+    rows = spark.createDataFrame([(float(x[0] + x[1] * x[2] > 0.8), x.tolist()) for x in values], "label_d double, x array<double>")
+    rows = rows.select("label_d", array_to_vector("x").alias("features"))
+    kept = md.forest(num_trees=5)
+    assert kept.getCacheNodeIds()
+    monkeypatch.setattr(type(spark.sparkContext), "getCheckpointDir", lambda self: None)
+    plain = md.forest(num_trees=5)
+    assert not plain.getCacheNodeIds()
+    trees = [[t.toDebugString.partition("\n")[2] for t in f.fit(rows).trees] for f in (kept, plain)]
+    assert trees[0] == trees[1] and max(map(len, trees[0])) > 1000
+
+
 def test_kernel_maps_and_own_features_come_in_small_parts(spark, monkeypatch):
     kernel_map = md.KernelFeatureMapModel()
     kernel_map.landmarks_, kernel_map.projection_ = np.eye(3), np.eye(3)
