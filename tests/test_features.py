@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
 import pytest
 
 from scanflow.operators import features as ft
+from scanflow.operators import sift
 from tests.helpers import answer_sizes
 
 
@@ -142,3 +145,20 @@ def test_extract_column_handles_nulls(spark):
 def test_features_come_in_small_parts(spark, monkeypatch):
     pixels = pd.Series([np.zeros(3072, np.int32)] * 600)
     assert answer_sizes(monkeypatch, ft.extract, pixels) == [256, 256, 88]
+
+
+@pytest.mark.parametrize("describe", [sift._orientations, lambda *at: sift._descriptor(*at, 30.0)])
+def test_keypoints_are_described_without_a_step_for_each_pixel(describe):
+    rng = np.random.default_rng(5)
+    mag, ang = rng.random((64, 64)), rng.random((64, 64)) * 360
+
+    def python_steps(scale):
+        steps = []
+        sys.setprofile(lambda _, event, __: steps.append(event))
+        try:
+            describe(mag, ang, 32, 32, scale)
+        finally:
+            sys.setprofile(None)
+        return len(steps)
+
+    assert python_steps(4.0) < 2 * python_steps(1.0)
